@@ -6,7 +6,8 @@ grammar of the first value (no single quotes, no NaN, no unquoted names) but
 silently ignores anything after it, so ``{..}{..}`` and ``{..} tail`` would
 slip through.  ``single_value`` closes that gap without leaving the JVM: it
 blanks out string literals, collapses innermost ``{}``/``[]`` groups a few
-times with regular expressions, and for the rare deeper lines falls back to a
+times with regular expressions (each group becomes ``@``, a character no JSON
+value has outside strings), and for the rare deeper lines falls back to a
 bracket-depth scan over what is left.
 """
 
@@ -34,7 +35,7 @@ STRICT_JSON = {
 _STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _INNER_GROUP = r"[\{\[][^\{\}\[\]]*+[\}\]]"
 _COLLAPSE_PASSES = 3
-_ONE_SCALAR = r'^(?:""|[^\s\[\]\{\},:"]+)$'
+_ONE_SCALAR = r'^(?:""|[^\s\[\]\{\},:"@]+)$'
 
 
 def _first_group_spans_all(skeleton: Column) -> Column:
@@ -60,9 +61,9 @@ def single_value(trimmed: Column) -> Column:
     """
     skeleton = F.regexp_replace(trimmed, _STRING_LITERAL, '""')
     for _ in range(_COLLAPSE_PASSES):
-        skeleton = F.regexp_replace(skeleton, _INNER_GROUP, "0")
+        skeleton = F.regexp_replace(skeleton, _INNER_GROUP, "@")
     return (
-        F.when(skeleton == "0", F.lit(True))
+        F.when(skeleton == "@", F.lit(True))
         .when(skeleton.rlike(_ONE_SCALAR), F.lit(True))
         .when(skeleton.rlike(r"^[\{\[]"), _first_group_spans_all(skeleton))
         .otherwise(F.lit(False))
