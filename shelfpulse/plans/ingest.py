@@ -129,12 +129,10 @@ def ingest(spark: SparkSession, payloads: DataFrame, lines: DataFrame, root: str
     seen = SN.first_seen_products(payloads, lines, spec)
     new_products = seen.join(store.product_log().select("sitemap_uid", "product_key", "first_seen"),
                              ["sitemap_uid", "product_key", "first_seen"], "left_anti")
-    new_products.select(*PRODUCT_LOG.fieldNames()).checkpoint(eager=True) \
-        .write.mode("append").parquet(store.path("product_log"))
+    _append_new(new_products.select(*PRODUCT_LOG.fieldNames()), store.path("product_log"))
     names = SN.name_candidates(payloads, lines, spec)
     new_names = names.join(store.name_log().select("scrape_job_id"), "scrape_job_id", "left_anti")
-    new_names.select(*NAME_LOG.fieldNames()).checkpoint(eager=True) \
-        .write.mode("append").parquet(store.path("name_log"))
+    _append_new(new_names.select(*NAME_LOG.fieldNames()), store.path("name_log"))
 
     if counts.limit(1).count() > 0:
         updated = changed.join(counts, SNAPSHOT_KEYS)
@@ -144,6 +142,13 @@ def ingest(spark: SparkSession, payloads: DataFrame, lines: DataFrame, root: str
     return store.snapshots()
 
 
+def _append_new(rows: DataFrame, path: str) -> None:
+    """Append rows that are not logged yet; with none, touch nothing."""
+    rows = rows.checkpoint(eager=True)
+    if not rows.isEmpty():
+        rows.write.mode("append").parquet(path)
+
+
 # --- named jobs ----------------------------------------------------------------------------
 
 def read_payloads(spark: SparkSession, root: str) -> DataFrame:

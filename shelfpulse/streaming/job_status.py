@@ -5,9 +5,9 @@ Per job, ``applyInPandasWithState`` keeps the current status, remote id,
 finish time, error and the last applied event id.  Events at or below the
 last applied id are copies and are skipped, so a replayed or repeated event
 changes nothing.  Finished and failed jobs ignore every further event, so
-their state is dropped after ``terminal_ttl`` of inactivity; the output
-merge treats those statuses as final, which keeps a stray late event from
-resurrecting an ended job.
+their state is dropped as soon as they end: only jobs in flight hold state.
+The output merge treats those statuses as final, which keeps a stray late
+event from resurrecting an ended job.
 """
 
 from __future__ import annotations
@@ -54,12 +54,9 @@ def _none_if_na(v):
     return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
 
 
-def make_state_function(terminal_ttl: str):
+def make_state_function():
     def update_job(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (job,) = key
-        if state.hasTimedOut:
-            state.remove()
-            return
         if state.exists:
             st, sid, fin, err, last = state.get
             cur = {"status": st, "scraper_job_id": sid, "finished_at": fin, "error_message": err,
@@ -74,10 +71,11 @@ def make_state_function(terminal_ttl: str):
             apply_event(cur, row.event, _none_if_na(row.ts), _none_if_na(row.scraper_job_id),
                         _none_if_na(row.message))
             cur["last_event_id"] = int(row.event_id)
-        state.update((cur["status"], cur["scraper_job_id"], cur["finished_at"], cur["error_message"],
-                      cur["last_event_id"]))
         if cur["status"] in TERMINAL:
-            state.setTimeoutDuration(terminal_ttl)
+            state.remove()
+        else:
+            state.update((cur["status"], cur["scraper_job_id"], cur["finished_at"], cur["error_message"],
+                          cur["last_event_id"]))
         yield pd.DataFrame([{
             "scrape_job_id": job, "status": cur["status"],
             "scraper_job_id": cur["scraper_job_id"], "finished_at": cur["finished_at"],
@@ -88,8 +86,7 @@ def make_state_function(terminal_ttl: str):
 
 
 def start_job_status_stream(spark: SparkSession, events_dir: str, jobs: DataFrame, out_dir: str,
-                            checkpoint_dir: str, files_per_batch: int = 1,
-                            terminal_ttl: str = "7 days") -> StreamingQuery:
+                            checkpoint_dir: str, files_per_batch: int = 1) -> StreamingQuery:
     """Start the status stream over event files in ``events_dir``; each
     micro-batch writes its updated job rows under ``out_dir/batch_id=<n>``
     (overwritten on replay)."""
@@ -97,8 +94,7 @@ def start_job_status_stream(spark: SparkSession, events_dir: str, jobs: DataFram
               .parquet(events_dir))
     known = events.join(jobs.select("scrape_job_id"), "scrape_job_id", "left_semi")
     updates = known.groupBy("scrape_job_id").applyInPandasWithState(
-        make_state_function(terminal_ttl), STATUS_SCHEMA, STATE_SCHEMA, "update",
-        GroupStateTimeout.ProcessingTimeTimeout)
+        make_state_function(), STATUS_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch_id={epoch_id}"))
