@@ -70,15 +70,25 @@ def single_value(trimmed: Column) -> Column:
     )
 
 
+def keep_last(entries: Column, key: str, struct_type: str) -> Column:
+    """Of the structs sharing ``key``, keep only the last, in written order.
+
+    Walks the array from its end and keeps the first occurrence of each key.
+    The lambdas only touch their own variables, so the array is computed
+    once per row, not once per element.
+    """
+    empty = F.array().cast(f"array<{struct_type}>")
+    firsts = F.aggregate(
+        F.reverse(entries), empty,
+        lambda acc, e: F.when(F.exists(acc, lambda y: y[key] == e[key]), acc).otherwise(F.concat(acc, F.array(e))))
+    return F.reverse(firsts)
+
+
 def _last_wins(raw: Column) -> Column:
     """Drop null members and all but the last occurrence of a repeated key,
     keeping the written order of what remains."""
-    entries = F.map_entries(raw)
-    deduped = F.map_from_entries(F.filter(
-        entries,
-        lambda e, i: e["value"].isNotNull() & ~F.exists(
-            F.slice(entries, i + 2, F.size(entries)), lambda y: y["key"] == e["key"]),
-    ))
+    deduped = keep_last(F.map_entries(raw), "key", "struct<key:string,value:string>")
+    deduped = F.map_from_entries(F.filter(deduped, lambda e: e["value"].isNotNull()))
     no_repeats = F.size(F.array_distinct(F.map_keys(raw))) == F.size(raw)
     return F.when(no_repeats, F.map_filter(raw, lambda k, v: v.isNotNull())).otherwise(deduped)
 

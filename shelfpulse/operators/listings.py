@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.jsonl import product_key
+from shelfpulse.functions.jsonl import keep_last, product_key
 from shelfpulse.functions.numbers import clean_price, clean_quantity
 from shelfpulse.functions.text import attribute_key, unicode_trim
 from shelfpulse.schemas import DEFAULT_FEED, FeedSpec
@@ -83,8 +83,7 @@ def attribute_entries(fields: Column, spec: FeedSpec = DEFAULT_FEED) -> Column:
     pairs = F.transform(entries, lambda e: F.struct(
         attribute_key(e["key"]).alias("dimension"), unicode_trim(e["value"]).alias("value")))
     usable = F.filter(pairs, lambda x: x["dimension"].isNotNull() & ~x["value"].isin("", "-"))
-    return F.filter(usable, lambda x, i: ~F.exists(
-        F.slice(usable, i + 2, F.size(usable)), lambda y: y["dimension"] == x["dimension"]))
+    return keep_last(usable, "dimension", "struct<dimension:string,value:string>")
 
 
 def attribute_map(fields: Column, spec: FeedSpec = DEFAULT_FEED) -> Column:
