@@ -56,17 +56,30 @@ def snapshot_row_counts(snapshots: DataFrame, facts: DataFrame) -> DataFrame:
             .select(*SNAPSHOT_KEYS, F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")))
 
 
-def first_seen_products(payloads: DataFrame, lines: DataFrame, spec: FeedSpec = DEFAULT_FEED) -> DataFrame:
-    """Per (sitemap, product) over all loads, the URL of its earliest listing
-    by (scraped_at, scrape_job_id, line_no)."""
+def load_lines(payloads: DataFrame, lines: DataFrame) -> DataFrame:
+    """Lines of the given loads with their load's source and scrape time;
+    lines of jobs without a payload row drop out."""
     jobs = payloads.select("scrape_job_id", F.col("sitemap_uid").alias("_uid"), "scraped_at")
-    listed = first_listings(keyed_lines(lines.join(jobs, "scrape_job_id", "inner"), spec))
+    return (lines.join(jobs, "scrape_job_id", "inner")
+            .withColumn("sitemap_uid", F.col("_uid")).drop("_uid"))
+
+
+def first_seen_from_keyed(keyed: DataFrame, spec: FeedSpec = DEFAULT_FEED) -> DataFrame:
+    """Per (sitemap, product), the URL of its earliest listing by
+    (scraped_at, scrape_job_id, line_no), from keyed lines of loads."""
     order = F.struct("scraped_at", "scrape_job_id", "line_no")
-    return (listed.groupBy(F.col("_uid").alias("sitemap_uid"), "product_key")
+    listed = first_listings(keyed)
+    return (listed.groupBy("sitemap_uid", "product_key")
             .agg(F.min_by(F.col("fields")[spec.url_key], order).alias("product_url"),
                  F.min(order).alias("first_seen")))
 
 
+def first_seen_products(payloads: DataFrame, lines: DataFrame, spec: FeedSpec = DEFAULT_FEED) -> DataFrame:
+    """Per (sitemap, product) over all loads, the URL of its earliest listing
+    by (scraped_at, scrape_job_id, line_no)."""
+    return first_seen_from_keyed(keyed_lines(load_lines(payloads, lines), spec), spec)
+
+
 def register_products(products: DataFrame, first_seen: DataFrame) -> DataFrame:
     """The registry grown by products not yet in it; existing rows, URLs
     included, never change."""
@@ -75,20 +88,26 @@ def register_products(products: DataFrame, first_seen: DataFrame) -> DataFrame:
     return known.unionByName(new.select("sitemap_uid", "product_key", "product_url"))
 
 
-def name_candidates(payloads: DataFrame, lines: DataFrame, spec: FeedSpec = DEFAULT_FEED) -> DataFrame:
-    """Per load, the first non-blank string description among its kept lines
-    (before deduplication), trimmed."""
+def candidates_from_parsed(parsed: DataFrame, payloads: DataFrame, spec: FeedSpec = DEFAULT_FEED) -> DataFrame:
+    """Per load, the first non-blank string description among its kept
+    lines (before deduplication), trimmed."""
     desc_key = spec.description_key
-    parsed = (parse_payload_lines(lines).where(F.col("status") == "kept")
-              .select("scrape_job_id", "line_no", "trimmed", F.col("fields")[desc_key].alias("_d")))
+    kept = (parsed.where(F.col("status") == "kept")
+            .select("scrape_job_id", "line_no", "trimmed", F.col("fields")[desc_key].alias("_d")))
     # Numbers and nested objects also read back as text, so require the member
     # to be written as a JSON string: an unescaped quoted key, a colon, a quote.
     is_string = F.col("trimmed").rlike('"' + re.escape(desc_key) + r'"\s*:\s*"')
-    cand = parsed.where(is_string & (unicode_trim("_d") != ""))
+    cand = kept.where(is_string & (unicode_trim("_d") != ""))
     per_load = cand.groupBy("scrape_job_id").agg(F.min_by(unicode_trim("_d"), F.col("line_no")).alias("candidate"))
     return payloads.select("scrape_job_id", "sitemap_uid", "scraped_at").join(per_load, "scrape_job_id")
 
 
+def name_candidates(payloads: DataFrame, lines: DataFrame, spec: FeedSpec = DEFAULT_FEED) -> DataFrame:
+    """Per load, the first non-blank string description among its kept lines
+    (before deduplication), trimmed."""
+    return candidates_from_parsed(parse_payload_lines(lines), payloads, spec)
+
+
 def name_sitemaps(sitemaps: DataFrame, candidates: DataFrame) -> DataFrame:
     """Each source named after the candidate of its latest load that has one;
     sources without a candidate keep their stored name."""

@@ -25,6 +25,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 from shelfpulse.operators import listings as L
 from shelfpulse.operators import snapshots as SN
@@ -117,7 +118,11 @@ def ingest(spark: SparkSession, payloads: DataFrame, lines: DataFrame, root: str
                .where(F.col("_old").isNull() | (F.col("_old") != F.col("scrape_job_id")))
                .drop("_old").checkpoint(eager=True))
 
-    listings = SN.winner_listings(changed, lines, spec).checkpoint(eager=True)
+    # Parse the lines of these loads once; listings of the winners, first
+    # sightings of products and name candidates all read the same rows.
+    keyed = L.keyed_lines(SN.load_lines(payloads, lines), spec).persist(StorageLevel.MEMORY_AND_DISK)
+    winners = changed.select("scrape_job_id", "snapshot_date", "snapshot_time")
+    listings = L.first_listings(keyed.join(winners, "scrape_job_id", "inner")).checkpoint(eager=True)
     facts = L.listing_facts(listings, spec)
     counts = SN.snapshot_row_counts(changed, facts).checkpoint(eager=True)
     emptied = [(r["sitemap_uid"], r["snapshot_date"].isoformat())
@@ -126,13 +131,14 @@ def ingest(spark: SparkSession, payloads: DataFrame, lines: DataFrame, root: str
     replace_snapshots(L.archive_rows(listings), store.path("raw_scrape_data"), emptied)
 
     # Append-only logs: only entries not logged yet.
-    seen = SN.first_seen_products(payloads, lines, spec)
+    seen = SN.first_seen_from_keyed(keyed, spec)
     new_products = seen.join(store.product_log().select("sitemap_uid", "product_key", "first_seen"),
                              ["sitemap_uid", "product_key", "first_seen"], "left_anti")
     _append_new(new_products.select(*PRODUCT_LOG.fieldNames()), store.path("product_log"))
-    names = SN.name_candidates(payloads, lines, spec)
+    names = SN.candidates_from_parsed(keyed, payloads, spec)
     new_names = names.join(store.name_log().select("scrape_job_id"), "scrape_job_id", "left_anti")
     _append_new(new_names.select(*NAME_LOG.fieldNames()), store.path("name_log"))
+    keyed.unpersist()
 
     if counts.limit(1).count() > 0:
         updated = changed.join(counts, SNAPSHOT_KEYS)

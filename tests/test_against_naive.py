@@ -1,4 +1,4 @@
-"""Each ingest and pivot job against the naive reference, over whole tables
+"""Each ingest and pivot job against the naive implementation, over whole tables
 with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 from shelfpulse.plans import ingest, reports, tracking
-from tests import reference as ref
+from tests import naive as ref
 from tests.conftest import dict_rows, read_rows, rows_of, tables_dir
 
 FOLDERS = ["odd", "sf0.01"]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.jsonl import identity_json, parse_line, product_key
 from shelfpulse.functions.numbers import clean_price, clean_quantity
 from shelfpulse.functions.text import attribute_key, unicode_trim
-from tests import reference as ref
+from tests import naive as ref
 
 NUMBER_CASES = [
     ("1,234 In Stock", 1234, Decimal("1234")),

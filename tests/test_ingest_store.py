@@ -18,9 +18,9 @@ from shelfpulse.schemas import PAYLOADS
 from shelfpulse.sources.tables import Tables, table_path
 from shelfpulse.streaming.ingest_stream import read_quality_reports, start_ingest_stream, start_quality_stream
 from shelfpulse.streaming.job_status import current_statuses, start_job_status_stream
-from tests import reference as ref
+from tests import naive as ref
 from tests.conftest import dict_rows, read_rows, rows_of, tables_dir
-from tests.test_against_reference import STATUS_COLS, expected_statuses
+from tests.test_against_naive import STATUS_COLS, expected_statuses
 
 SNAP_COLS = ["sitemap_uid", "snapshot_date", "snapshot_time", "scrape_job_id", "row_count"]
 FACT_COLS = ["sitemap_uid", "snapshot_date", "product_key", "manufacturer", "series", "product_type",
