@@ -127,8 +127,8 @@ def ingest(spark: SparkSession, payloads: DataFrame, lines: DataFrame, root: str
     counts = SN.snapshot_row_counts(changed, facts).checkpoint(eager=True)
     emptied = [(r["sitemap_uid"], r["snapshot_date"].isoformat())
                for r in counts.where(F.col("row_count") == 0).collect()]
-    replace_snapshots(facts, store.path("snapshot_facts"), emptied)
-    replace_snapshots(L.archive_rows(listings), store.path("raw_scrape_data"), emptied)
+    replace_snapshots(facts, store.path("snapshot_facts"), emptied, within="product_key")
+    replace_snapshots(L.archive_rows(listings), store.path("raw_scrape_data"), emptied, within="row_hash")
 
     # Append-only logs: only entries not logged yet.
     seen = SN.first_seen_from_keyed(keyed, spec)

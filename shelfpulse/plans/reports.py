@@ -29,7 +29,7 @@ from shelfpulse.operators.pivot import (
 )
 from shelfpulse.plans.pipeline import Pipeline
 from shelfpulse.schemas import MEASURES, SNAPSHOT_KEYS
-from shelfpulse.session import work_folder
+from shelfpulse.session import checkpoint_root, work_folder
 from shelfpulse.sources.sinks import export_csv_lines, write_json_objects
 
 DEFAULT_SOURCE = "500000"
@@ -48,6 +48,15 @@ def run_pivot(spark: SparkSession, root: str, rows=DEFAULT_ROWS, period: str = "
     return pivot_long(p.facts, p.snapshots, req, p.tables.sitemaps if check_source else None)
 
 
+def settled(long: DataFrame) -> DataFrame:
+    """Checkpoint a pivot result that a report reads several times (axis,
+    cells, totals), so the facts are computed once.  The long result is
+    groups times periods, small next to the facts, and the checkpoint lives
+    in the shared checkpoint folder, so it survives a lost executor."""
+    checkpoint_root(long.sparkSession)
+    return long.checkpoint(eager=True)
+
+
 def pivot_report(spark: SparkSession, root: str, **kw) -> DataFrame:
     """Flagship pivot: per manufacturer, product type and snapshot date of
     the default source, stock, mean price, units sold and estimated sales."""
@@ -159,11 +168,11 @@ def pivot_nested(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pivot_wide(spark: SparkSession, root: str) -> DataFrame:
-    return reshape.pivot_wide(run_pivot(spark, root), list(DEFAULT_ROWS))
+    return reshape.pivot_wide(settled(run_pivot(spark, root)), list(DEFAULT_ROWS))
 
 
 def period_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    return reshape.period_breakdown(run_pivot(spark, root), list(DEFAULT_ROWS))
+    return reshape.period_breakdown(settled(run_pivot(spark, root)), list(DEFAULT_ROWS))
 
 
 def additive_row_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -188,7 +197,7 @@ def grand_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def detail_totals(spark: SparkSession, root: str) -> DataFrame:
     rows = list(DEFAULT_ROWS)
-    return totals.detail_totals(reshape.period_breakdown(run_pivot(spark, root), rows), rows)
+    return totals.detail_totals(reshape.period_breakdown(settled(run_pivot(spark, root)), rows), rows)
 
 
 def format_report(spark: SparkSession, root: str) -> DataFrame:
@@ -199,7 +208,7 @@ def export_pivot_csv(spark: SparkSession, root: str, out_dir: str | None = None,
                      rows=("manufacturer",), measures=("quantity_sold", "avg_price")) -> DataFrame:
     """The dashboard CSV of a month's pivot, written as one text file and
     returned as (line_no, line) rows."""
-    long = run_pivot(spark, root, rows=rows, measures=measures, month=month)
+    long = settled(run_pivot(spark, root, rows=rows, measures=measures, month=month))
     out_dir = out_dir or os.path.join(work_folder(spark, "export-csv"), "pivot.csv")
     return export_csv_lines(long, list(rows), list(measures), out_dir)
 
@@ -208,7 +217,7 @@ def export_pivot_json(spark: SparkSession, root: str, out_dir: str | None = None
     """The API's JSON shape: one object per group written to ``out_dir``,
     and the one-row summary (period list, additive column totals) returned."""
     rows = list(DEFAULT_ROWS)
-    long = run_pivot(spark, root)
+    long = settled(run_pivot(spark, root))
     out_dir = out_dir or os.path.join(work_folder(spark, "export-json"), "groups")
     nested = reshape.pivot_nested(long, rows)
     groups = nested.select(
