@@ -14,33 +14,42 @@ from shelfpulse.functions.jsonl import keep_last, product_key
 from shelfpulse.functions.numbers import clean_price, clean_quantity
 from shelfpulse.functions.text import attribute_key, unicode_trim
 from shelfpulse.schemas import DEFAULT_FEED, FeedSpec
-from shelfpulse.sources.payloads import LINE_KEYS, parse_payload_lines
+from shelfpulse.sources.payloads import distinct_parsed_lines, parse_payload_lines
 
 FACT_KEYS = ["sitemap_uid", "snapshot_date", "product_key"]
 
 
 def keyed_lines(lines: DataFrame, spec: FeedSpec = DEFAULT_FEED) -> DataFrame:
-    """Kept lines with their product key (copies of a line not collapsed)."""
+    """Parsed lines with the product key of the kept ones (null for the
+    rest); copies of a line are not collapsed.  Consumers drop the other
+    lines above a window or aggregate, so the parse runs once per line."""
     parsed = parse_payload_lines(lines)
-    return (parsed.where(F.col("status") == "kept")
-            .withColumn("product_key", product_key(F.col("fields"), spec)))
+    return parsed.withColumn(
+        "product_key", F.when(F.col("status") == "kept", product_key(F.col("fields"), spec)))
 
 
 def first_listings(keyed: DataFrame) -> DataFrame:
-    """Keep the first line (smallest line_no) of each product in each payload.
+    """Keep the first kept line (smallest line_no) of each product in each
+    payload.
 
     ``row_number() = 1`` plans as a group limit, so each task keeps one row per
     key before the shuffle; copies of a line tie and collapse here as well.
+    The kept-line condition sits above the window, where it cannot be pushed
+    into the scan together with a second copy of the parse.  A job belongs to
+    one source and day, so partitioning by them as well changes nothing but
+    lets source and date filters of a report reach below the window and cut
+    lines before they are parsed.
     """
-    w = Window.partitionBy("scrape_job_id", "product_key").orderBy("line_no")
+    scope = [c for c in ("sitemap_uid", "snapshot_date") if c in keyed.columns]
+    w = Window.partitionBy(*scope, "scrape_job_id", "product_key").orderBy("line_no")
     return (keyed.withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") == 1).drop("_rank"))
+            .where((F.col("_rank") == 1) & (F.col("status") == "kept")).drop("_rank"))
 
 
 def fingerprint_products(lines: DataFrame, spec: FeedSpec = DEFAULT_FEED) -> DataFrame:
     """One row per distinct kept line: scrape_job_id, line_no, product_key."""
-    return (keyed_lines(lines.dropDuplicates(LINE_KEYS), spec)
-            .select("scrape_job_id", "line_no", "product_key"))
+    kept = distinct_parsed_lines(lines, F.col("status") == "kept")
+    return kept.select("scrape_job_id", "line_no", product_key(F.col("fields"), spec).alias("product_key"))
 
 
 def dedup_listings(lines: DataFrame, spec: FeedSpec = DEFAULT_FEED) -> DataFrame:
@@ -52,7 +61,7 @@ def dedup_listings(lines: DataFrame, spec: FeedSpec = DEFAULT_FEED) -> DataFrame
 
 def clean_numbers(lines: DataFrame, spec: FeedSpec = DEFAULT_FEED) -> DataFrame:
     """Stock and price text of every kept line next to their cleaned values."""
-    parsed = parse_payload_lines(lines.dropDuplicates(LINE_KEYS)).where(F.col("status") == "kept")
+    parsed = distinct_parsed_lines(lines, F.col("status") == "kept")
     q = F.col("fields")[spec.quantity_key]
     p = F.col("fields")[spec.price_key]
     return parsed.select(
@@ -65,7 +74,8 @@ def clean_numbers(lines: DataFrame, spec: FeedSpec = DEFAULT_FEED) -> DataFrame:
 def normalize_attribute_keys(lines: DataFrame) -> DataFrame:
     """Every distinct raw field name of the kept lines and its attribute key
     (null when no usable key is left)."""
-    parsed = parse_payload_lines(lines).where(F.col("status") == "kept")
+    parsed = parse_payload_lines(lines)
+    # fields is null unless the line is kept, and exploding null gives no rows.
     names = parsed.select(F.explode(F.map_keys("fields")).alias("raw_key")).distinct()
     return names.select("raw_key", attribute_key(F.col("raw_key")).alias("key"))
 

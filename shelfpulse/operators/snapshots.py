@@ -92,13 +92,14 @@ def candidates_from_parsed(parsed: DataFrame, payloads: DataFrame, spec: FeedSpe
     """Per load, the first non-blank string description among its kept
     lines (before deduplication), trimmed."""
     desc_key = spec.description_key
-    kept = (parsed.where(F.col("status") == "kept")
-            .select("scrape_job_id", "line_no", "trimmed", F.col("fields")[desc_key].alias("_d")))
+    desc = unicode_trim(F.col("fields")[desc_key])
     # Numbers and nested objects also read back as text, so require the member
     # to be written as a JSON string: an unescaped quoted key, a colon, a quote.
     is_string = F.col("trimmed").rlike('"' + re.escape(desc_key) + r'"\s*:\s*"')
-    cand = kept.where(is_string & (unicode_trim("_d") != ""))
-    per_load = cand.groupBy("scrape_job_id").agg(F.min_by(unicode_trim("_d"), F.col("line_no")).alias("candidate"))
+    usable = (F.col("status") == "kept") & is_string & (desc != "")
+    first = F.min(F.when(usable, F.struct(F.col("line_no").alias("n"), desc.alias("d"))))
+    per_load = (parsed.groupBy("scrape_job_id").agg(first.alias("_c"))
+                .where(F.col("_c").isNotNull()).select("scrape_job_id", F.col("_c.d").alias("candidate")))
     return payloads.select("scrape_job_id", "sitemap_uid", "scraped_at").join(per_load, "scrape_job_id")
 
 

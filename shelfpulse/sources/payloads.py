@@ -3,7 +3,7 @@ parse that splits lines into loadable listings and quarantined junk."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.jsonl import parse_line
@@ -44,20 +44,32 @@ def parse_payload_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def distinct_parsed_lines(lines: DataFrame, keep: Column) -> DataFrame:
+    """Parse every line once and keep one row per (job, line number) among
+    those matching ``keep``.
+
+    The condition is applied above the copy-collapsing window: a filter on
+    the parse result placed lower would be pushed into the scan with the
+    whole parse expression copied into it, parsing every line twice.
+    """
+    parsed = parse_payload_lines(lines)
+    w = Window.partitionBy(*LINE_KEYS).orderBy("line")
+    return (parsed.withColumn("_copy", F.row_number().over(w))
+            .where((F.col("_copy") == 1) & keep).drop("_copy"))
+
+
 def read_payloads(lines: DataFrame) -> DataFrame:
     """One row per distinct kept line: scrape_job_id, line_no, sitemap_uid,
     fields.  Blank, malformed and non-object lines are dropped."""
-    parsed = parse_payload_lines(lines.dropDuplicates(LINE_KEYS))
-    return parsed.where(F.col("status") == "kept").select(
-        "scrape_job_id", "line_no", "sitemap_uid", "fields")
+    return (distinct_parsed_lines(lines, F.col("status") == "kept")
+            .select("scrape_job_id", "line_no", "sitemap_uid", "fields"))
 
 
 def invalid_payload_lines(lines: DataFrame) -> DataFrame:
     """One row per distinct dropped line with its reason: ``blank``,
     ``not_object`` or ``malformed``."""
-    parsed = parse_payload_lines(lines.dropDuplicates(LINE_KEYS))
-    return parsed.where(F.col("status") != "kept").select(
-        "scrape_job_id", "line_no", "sitemap_uid", "line", F.col("status").alias("reason"))
+    return (distinct_parsed_lines(lines, F.col("status") != "kept")
+            .select("scrape_job_id", "line_no", "sitemap_uid", "line", F.col("status").alias("reason")))
 
 
 def read_landed_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
