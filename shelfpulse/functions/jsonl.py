@@ -13,7 +13,7 @@ bracket-depth scan over what is left.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.text import unicode_trim
@@ -53,15 +53,17 @@ def _first_group_spans_all(skeleton: Column) -> Column:
     return F.aggregate(chars, init, step, lambda acc: acc["end"] == acc["i"] - 1)
 
 
-def single_value(trimmed: Column) -> Column:
-    """True when the text holds one JSON value and nothing after it.
-
-    Only meaningful for text whose first value already parsed; it checks the
-    shape of the rest, not the grammar.
-    """
+def json_skeleton(trimmed: Column) -> Column:
+    """The text with string literals blanked and innermost groups collapsed
+    to ``@`` a few times."""
     skeleton = F.regexp_replace(trimmed, _STRING_LITERAL, '""')
     for _ in range(_COLLAPSE_PASSES):
         skeleton = F.regexp_replace(skeleton, _INNER_GROUP, "@")
+    return skeleton
+
+
+def single_value_of(skeleton: Column) -> Column:
+    """True when a skeleton is one JSON value with nothing after it."""
     return (
         F.when(skeleton == "@", F.lit(True))
         .when(skeleton.rlike(_ONE_SCALAR), F.lit(True))
@@ -70,6 +72,15 @@ def single_value(trimmed: Column) -> Column:
     )
 
 
+def single_value(trimmed: Column) -> Column:
+    """True when the text holds one JSON value and nothing after it.
+
+    Only meaningful for text whose first value already parsed; it checks the
+    shape of the rest, not the grammar.
+    """
+    return single_value_of(json_skeleton(trimmed))
+
+
 def keep_last(entries: Column, key: str, struct_type: str) -> Column:
     """Of the structs sharing ``key``, keep only the last, in written order.
 
@@ -93,27 +104,59 @@ def _last_wins(raw: Column) -> Column:
     return F.when(no_repeats, F.map_filter(raw, lambda k, v: v.isNotNull())).otherwise(deduped)
 
 
-def parse_line(line: Column | str) -> Column:
-    """Parse one payload line.
+def object_map(trimmed: Column) -> Column:
+    """Members of the first JSON value as a map when it is an object (null
+    otherwise); repeated keys are all kept, in written order."""
+    return F.from_json(trimmed, "map<string,string>", STRICT_JSON)
 
-    Returns ``struct(trimmed, status, fields)``: ``status`` is ``kept``,
-    ``blank``, ``not_object`` or ``malformed``; ``fields`` maps each member key
-    as written to its text (strings unchanged, numbers and booleans as
-    literals, nested values as compact JSON) and is null unless kept.
-    """
-    c = F.col(line) if isinstance(line, str) else line
-    trimmed = unicode_trim(c)
-    raw = F.from_json(trimmed, "map<string,string>", STRICT_JSON)
-    one = single_value(trimmed)
+
+def line_status(trimmed: Column, raw: Column, one: Column) -> Column:
+    """``kept``, ``blank``, ``not_object`` or ``malformed``."""
     any_value = F.try_parse_json(trimmed).isNotNull()
-    status = (
+    return (
         F.when(trimmed == "", F.lit("blank"))
         .when(raw.isNotNull() & one, F.lit("kept"))
         .when(raw.isNull() & any_value & one, F.lit("not_object"))
         .otherwise(F.lit("malformed"))
     )
-    fields = F.when(status == "kept", _last_wins(raw))
-    return F.struct(trimmed.alias("trimmed"), status.alias("status"), fields.alias("fields"))
+
+
+def line_fields(status: Column, raw: Column) -> Column:
+    """Member key -> text of a kept line (strings unchanged, numbers and
+    booleans as literals, nested values as compact JSON); null otherwise."""
+    return F.when(status == "kept", _last_wins(raw))
+
+
+def parse_line(line: Column | str) -> Column:
+    """Parse one payload line as a single expression.
+
+    Returns ``struct(trimmed, status, fields)``.  DataFrames of many lines
+    should use ``with_parsed_columns``, which stages the same steps so each
+    runs once per line.
+    """
+    c = F.col(line) if isinstance(line, str) else line
+    trimmed = unicode_trim(c)
+    raw = object_map(trimmed)
+    status = line_status(trimmed, raw, single_value(trimmed))
+    return F.struct(trimmed.alias("trimmed"), status.alias("status"), line_fields(status, raw).alias("fields"))
+
+
+def with_parsed_columns(df: DataFrame, line: str = "line") -> DataFrame:
+    """Add ``trimmed``, ``status`` and ``fields`` for the ``line`` column.
+
+    Each step is its own projection and is read more than once by the next,
+    so the optimizer keeps it as a column instead of copying the expression:
+    common subexpressions inside ``CASE WHEN`` branches are not shared, and a
+    single nested expression would run the JSON parse and the regular
+    expressions several times per line.
+    """
+    staged = df.withColumn("trimmed", unicode_trim(F.col(line)))
+    staged = staged.withColumn("_raw", object_map(F.col("trimmed"))) \
+                   .withColumn("_skeleton", json_skeleton(F.col("trimmed")))
+    staged = staged.withColumn("_one", single_value_of(F.col("_skeleton")))
+    staged = staged.withColumn("status", line_status(F.col("trimmed"), F.col("_raw"), F.col("_one")))
+    staged = staged.withColumn("fields", line_fields(F.col("status"), F.col("_raw")))
+    return staged.drop("_raw", "_skeleton", "_one")
 
 
 _UPPER_HEX_ESCAPES = ("000B", "000E", "000F", "001A", "001B", "001C", "001D", "001E", "001F")

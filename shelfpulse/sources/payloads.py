@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.jsonl import parse_line
+from shelfpulse.functions.jsonl import with_parsed_columns
 
 LINE_KEYS = ["scrape_job_id", "line_no"]
 
@@ -35,13 +35,7 @@ def parse_payload_lines(lines: DataFrame) -> DataFrame:
     where to collapse them, usually inside an aggregation they already need.
     """
     lines = spread_for_parse(lines)
-    parsed = parse_line(F.col("line"))
-    return lines.withColumn("_p", parsed).select(
-        *lines.columns,
-        F.col("_p.trimmed").alias("trimmed"),
-        F.col("_p.status").alias("status"),
-        F.col("_p.fields").alias("fields"),
-    )
+    return with_parsed_columns(lines, "line").select(*lines.columns, "trimmed", "status", "fields")
 
 
 def distinct_parsed_lines(lines: DataFrame, keep: Column) -> DataFrame:
