@@ -93,24 +93,23 @@ def pivot_wide(long: DataFrame, rows: list[str], period: str = "snapshot_date",
     if len(axis) > MAX_WIDE_PERIODS:
         raise ValueError(f"{len(axis)} periods is too wide for a crosstab; use the long form")
     labels = {v: _label_text(v, period) for v in axis}
-    body = long.groupBy(*rows).pivot(period, axis).agg(*[F.first(zero(m)).alias(m) for m in ms])
-    renamed = []
-    for v in axis:
-        for m in ms:
-            src = f"{v}_{m}" if len(ms) > 1 else str(v)
-            renamed.append(F.coalesce(F.col(f"`{src}`"), F.lit(0)).cast(_type(m)).alias(f"{labels[v]}|{m}"))
-    body = body.select(*rows, *renamed)
+    # One aggregate per (period, measure) under an explicit name: the same
+    # work as DataFrame.pivot, without depending on how Spark names columns
+    # for timestamp values.
+    cells = [F.coalesce(F.first(F.when(F.col(period) == F.lit(v), zero(m)), ignorenulls=True), F.lit(0))
+             .cast(_type(m)).alias(f"{labels[v]}|{m}") for v in axis for m in ms]
+    body = long.groupBy(*rows).agg(*cells) if cells else long.select(*rows).distinct()
     rt = row_totals(long, rows, period).select(*rows, *[F.col(m).alias(f"total|{m}") for m in ms])
     body = body.join(rt, [body[r].eqNullSafe(rt[r]) for r in rows], "inner").select(
-        *[body[r] for r in rows], *[body[f"{labels[v]}|{m}"] for v in axis for m in ms],
-        *[rt[f"total|{m}"] for m in ms]).withColumn("is_total", F.lit(False))
+        *[body[r] for r in rows], *[body[f"`{labels[v]}|{m}`"] for v in axis for m in ms],
+        *[rt[f"`total|{m}`"] for m in ms]).withColumn("is_total", F.lit(False))
     ct = column_totals(long, period)
     ct_row = ct.agg(*[F.coalesce(F.first(F.when(F.col(period) == F.lit(v), F.col(m)), ignorenulls=True),
                                  F.lit(0)).cast(_type(m)).alias(f"{labels[v]}|{m}") for v in axis for m in ms])
     gt = grand_totals(row_totals(long, rows, period)).select(*[F.col(m).alias(f"total|{m}") for m in ms])
     # Both sides are single rows: stack them and fold into one row.
     stacked = ct_row.unionByName(gt, allowMissingColumns=True)
-    total = stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in ct_row.columns + gt.columns])
+    total = stacked.agg(*[F.first(F.col(f"`{c}`"), ignorenulls=True).alias(c) for c in ct_row.columns + gt.columns])
     total = total.select(*[F.lit(None).cast("string").alias(r) for r in rows], "*").withColumn("is_total", F.lit(True))
     return body.unionByName(total, allowMissingColumns=True)
 
@@ -122,7 +121,8 @@ def _type(m: str) -> str:
 def _label_text(v, period: str) -> str:
     if period == "snapshot_time":
         import datetime as dt
-        t = v.astimezone(dt.timezone.utc) if v.tzinfo else v
+        # Collected timestamps are naive local times; astimezone reads them so.
+        t = v.astimezone(dt.timezone.utc)
         return t.strftime("%Y-%m-%dT%H:%M:%S.") + f"{t.microsecond // 1000:03d}Z"
     return v.isoformat()
 

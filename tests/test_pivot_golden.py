@@ -157,3 +157,13 @@ def test_a_pivot_requires_a_source(tables):
     f, s = tables
     with pytest.raises(ValueError):
         pivot_long(f, s, PivotRequest(rows=tuple(ROWS)))
+
+
+def test_time_period_labels(tables):
+    long = long_of(tables, period="snapshot_time")
+    axis = [r["period"] for r in reshape.period_axis(long, "snapshot_time").orderBy("position").collect()]
+    assert axis == [f"{d.isoformat()}T02:00:00.000Z" for d in D]
+    wide = reshape.pivot_wide(long, ROWS, "snapshot_time")
+    assert f"{D[0].isoformat()}T02:00:00.000Z|quantity" in wide.columns
+    total = wide.where("is_total").first()
+    assert total[f"{D[0].isoformat()}T02:00:00.000Z|quantity"] == 188
