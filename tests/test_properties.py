@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -16,8 +17,11 @@ from tests import naive
 NUMBERISH = st.text(alphabet="0123456789.,- $€aZ\t\xa0", max_size=25)
 KEYISH = st.text(alphabet='abcXYZ09 _-"#()ßöİ\t', max_size=15)
 SPACEY = st.text(alphabet=" \t\xa0 　ab\n", max_size=12)
-VALUES = st.one_of(st.none(), st.booleans(), st.integers(-10**6, 10**6), st.text(max_size=8),
-                   st.dictionaries(st.text(max_size=3), st.text(max_size=3), max_size=2))
+# Characters of the Basic Multilingual Plane; see the known difference below
+# for supplementary characters inside nested values.
+BMP = st.characters(max_codepoint=0xFFFF, exclude_categories=("Cs",))
+VALUES = st.one_of(st.none(), st.booleans(), st.integers(-10**6, 10**6), st.text(alphabet=BMP, max_size=8),
+                   st.dictionaries(st.text(alphabet=BMP, max_size=3), st.text(alphabet=BMP, max_size=3), max_size=2))
 OBJECTS = st.lists(st.tuples(st.sampled_from(["a", "b", "Rows", "price", "Größe"]), VALUES), max_size=5)
 SUFFIXES = st.sampled_from(["", " ", "}", "{}", " x", "]", "\t"])
 
@@ -56,3 +60,11 @@ def test_parse_agrees(spark, cases):
         assert row["p"]["status"] == status, line
         if status == "kept":
             assert dict(row["p"]["fields"]) == dict(fields), line
+
+
+@pytest.mark.xfail(strict=True, reason="Spark re-serialises nested values with supplementary "
+                                       "characters as escaped surrogate pairs")
+def test_nested_supplementary_characters(spark):
+    line = '{"a":{"\\ud800\\udc00":""}}'
+    got = spark.createDataFrame([(line,)], "line string").select(parse_line("line").alias("p")).first()
+    assert dict(got["p"]["fields"]) == dict(naive.parse(line)[1])
