@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.llm.storage import stored
+from shelfpulse.llm.storage import free_names, stored
 from shelfpulse.llm.words import mix
 
 RUN_WORDS = 25    # words of the shortest run that is looked for
@@ -112,7 +112,7 @@ def _without_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         at = batch.schema.get_field_index("text")
         texts, removed, left = batch.column(at).to_pylist(), [], []
-        runs = batch.column("_runs").to_pylist()
+        runs = batch.column(batch.num_columns - 1).to_pylist()
         for i, text in enumerate(texts):
             if not runs[i]:
                 removed.append(0)
@@ -157,8 +157,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
                .join(lines.select(F.col("doc").alias("first_doc"), F.col("lines").alias("earlier")), "first_doc"))
     found = matched.select("doc", "pairs", "later", "earlier").mapInArrow(
         _extended, "doc struct<doc_id: long, text_key: long>, first int, last int")
-    runs = stored(found.groupBy(F.col("doc.text_key").alias("_key")).agg(
-        F.collect_set(F.struct("first", "last")).alias("_runs")), "line-runs")
-    joined = docs.withColumn("_key", key).join(runs, "_key", "left").select(*docs.columns, "_runs")
+    key_name, runs_name = free_names(docs, "text_key", "runs")
+    runs = stored(found.groupBy(F.col("doc.text_key").alias(key_name)).agg(
+        F.collect_set(F.struct("first", "last")).alias(runs_name)), "line-runs")
+    joined = docs.withColumn(key_name, key).join(runs, key_name, "left").select(*docs.columns, runs_name)
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
     return joined.mapInArrow(_without_runs, f"{fields}, lines_removed long, has_text_left boolean")

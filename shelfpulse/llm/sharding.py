@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfpulse.llm.storage import free_names
+
 
 def shard_of(doc_id: Column, shards: int, seed: int = 0) -> Column:
     """The shard, of ``shards``, with the highest seeded hash for an id."""
@@ -26,13 +28,14 @@ def shard_of(doc_id: Column, shards: int, seed: int = 0) -> Column:
 
 def _shuffle_bucket(seed: int):
     def shuffled(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("doc_id", "ascending"), ("_tie", "ascending")])
-        order = np.random.default_rng([seed, key[0].as_py(), key[1].as_py()]).permutation(rows.num_rows)
-        first = rows.column("_first")[0].as_py()
-        slots = pa.array(first + np.arange(rows.num_rows), pa.int64())
-        rows = rows.take(pa.array(order)).rename_columns(
-            ["shard" if name == "_shard" else name for name in rows.column_names])
-        return rows.drop_columns(["_bucket", "_tie", "_first"]).append_column("slot", slots)
+        shard, bucket = (k.as_py() for k in key)
+        first, tie = rows.column_names[-2:]
+        rows = rows.sort_by([("doc_id", "ascending"), (tie, "ascending")])
+        order = np.random.default_rng([seed, shard, bucket]).permutation(rows.num_rows)
+        slots = rows.column(first)[0].as_py() + np.arange(rows.num_rows)
+        kept = rows.take(pa.array(order)).select(rows.column_names[:-4])
+        return (kept.append_column("shard", pa.array(np.full(rows.num_rows, shard), pa.int32()))
+                .append_column("slot", pa.array(slots, pa.int64())))
     return shuffled
 
 
@@ -49,16 +52,15 @@ def shuffled_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_bytes: i
     text_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + 64
     total = docs.agg(F.sum(text_bytes)).first()[0] or 0
     per_shard = total // (shards * bucket_bytes) + 1
-    tie = F.xxhash64("text")
-    keyed = docs.select("*", shard_of(F.col("doc_id"), shards, seed).alias("_shard"), tie.alias("_tie")).withColumn(
-        "_bucket", F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id", "_tie"), F.lit(per_shard)))
-    sizes = keyed.groupBy("_shard", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("_shard").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = sizes.select("_shard", "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"))
-    fields = [f for f in docs.schema.fields]
-    schema = T.StructType([*fields, T.StructField("shard", T.IntegerType()), T.StructField("slot", T.LongType())])
-    return (keyed.join(firsts, ["_shard", "_bucket"]).select(*docs.columns, "_shard", "_bucket", "_tie", "_first")
-            .groupBy("_shard", "_bucket").applyInArrow(_shuffle_bucket(seed), schema))
+    shard, bucket, first, tie = free_names(docs, "in_shard", "in_bucket", "first_slot", "tie")
+    keyed = docs.select("*", shard_of(F.col("doc_id"), shards, seed).alias(shard), F.xxhash64("text").alias(tie)).withColumn(
+        bucket, F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id", tie), F.lit(per_shard)))
+    sizes = keyed.groupBy(shard, bucket).agg(F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy(shard).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    firsts = sizes.select(shard, bucket, F.coalesce(F.sum("n").over(before), F.lit(0)).alias(first))
+    schema = T.StructType([*docs.schema.fields, T.StructField("shard", T.IntegerType()), T.StructField("slot", T.LongType())])
+    return (keyed.join(firsts, [shard, bucket]).select(*docs.columns, shard, bucket, first, tie)
+            .groupBy(shard, bucket).applyInArrow(_shuffle_bucket(seed), schema))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
