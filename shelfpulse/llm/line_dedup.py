@@ -160,6 +160,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     key_name, runs_name = free_names(docs, "text_key", "runs")
     runs = stored(found.groupBy(F.col("doc.text_key").alias(key_name)).agg(
         F.collect_set(F.struct("first", "last")).alias(runs_name)), "line-runs")
-    joined = docs.withColumn(key_name, key).join(runs, key_name, "left").select(*docs.columns, runs_name)
+    # Always by sorted shuffle: the runs grow with the documents.
+    joined = docs.withColumn(key_name, key).join(runs.hint("merge"), key_name, "left").select(*docs.columns, runs_name)
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
     return joined.mapInArrow(_without_runs, f"{fields}, lines_removed long, has_text_left boolean")
