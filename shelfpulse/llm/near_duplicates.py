@@ -9,10 +9,11 @@ estimate over all registers drops chance meetings, and the links that remain
 are confirmed on the full sets.
 
 No group of similar documents is ever turned into all its pairs.  Documents
-with equal sets are one node.  The nodes of a band value are first compared
-with the smallest of them only; where that leaves a band value with nodes of
-several components, nodes of different components are compared with each
-other, so that no link that the bands can show is lost.
+with equal sets are one node.  Each node is first compared with one other
+that it shares a band value with, then with the smallest node of each of its
+band values that is not in its component yet.  Where that leaves a band value
+with nodes of several components, nodes of different components are compared
+with each other, so that no link that the bands can show is lost.
 """
 
 from __future__ import annotations
@@ -29,10 +30,10 @@ from shelfpulse.llm.components import connected_components
 from shelfpulse.llm.storage import stored
 from shelfpulse.llm.words import mix, shingles, text_slices, word_hashes
 
-BANDS, ROWS = 32, 5  # a pair with a similarity of 0.8 shares no band once in 300,000 times
+BANDS, ROWS = 48, 7  # a pair with a similarity of 0.8 shares no band once in 80,000 times
 REGISTERS = BANDS * ROWS
 BASE, RATE, LARGEST = 1.02, 20.0, 2**15 - 1
-# Standard error of the estimate at 0.8 is 0.03; estimates this far below the threshold are dropped.
+# The standard error of the estimate at 0.8 is 0.02; estimates this far below the threshold are dropped.
 MARGIN = 0.15
 
 _random = np.random.default_rng(20240114)
@@ -138,6 +139,11 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, p
                   .select("a", "b"), "confirmed-links")
 
 
+def _in_components(meetings: DataFrame, found: DataFrame) -> DataFrame:
+    """Nodes and band values with each node's component so far."""
+    return meetings.join(found, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that are linked by a similarity of at least
     ``percent`` / 100 between their sets of ``words``-word shingles.
@@ -157,23 +163,29 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                    .select("set_digest", F.col("s.doc_id").alias("node"), "s.n_shingles", "s.registers", "s.bands"), "set-nodes")
 
     keys = nodes.select("node", F.explode("bands").alias("band"))
-    centres = keys.groupBy("band").agg(F.min("node").alias("a"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    first = stored(keys.join(centres, "band").filter("node <> a").select("a", F.col("node").alias("b")).distinct(), "star-pairs")
-    links = _confirmed(first, nodes, docs, words, percent)
-    found = connected_components(links)
-
-    placed = (nodes.select("node", "bands").join(found, "node", "left")
-              .select("node", F.coalesce("component", "node").alias("component"), F.explode("bands").alias("band")))
-    mixed = placed.groupBy("band").agg(F.min("component").alias("one"), F.max("component").alias("two"),
-                                       F.count(F.lit(1)).alias("n")).filter("one <> two AND n > 2")
-    members = stored(placed.join(mixed.select("band"), "band"), "mixed-bands")
-    main = (members.groupBy("band", "component").count().groupBy("band")
-            .agg(F.max_by("component", F.struct("count", "component")).alias("main")))
-    apart = members.join(main, "band").filter("component <> main").select(
-        "band", F.col("node").alias("x"), F.col("component").alias("x_component"))
+    several = keys.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("band")
+    meetings = stored(keys.join(several, "band"), "band-meetings")
+
+    links = stored(nodes.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0), "no-links")
+    found = links.toDF("node", "component")
+    for one_each in (True, False):
+        centres = (_in_components(meetings, found).groupBy("band")
+                   .agg(F.min(F.struct("node", "component")).alias("centre"), F.max("component").alias("last"), F.min("component").alias("first"))
+                   .filter("first <> last"))
+        pairs = _in_components(meetings, found).join(centres, "band").filter("component <> centre.component").select(
+            F.col("centre.node").alias("a"), F.col("node").alias("b"))
+        pairs = pairs.groupBy("b").agg(F.min("a").alias("a")) if one_each else pairs.distinct()
+        links = links.union(_confirmed(stored(pairs.select("a", "b"), "centre-pairs"), nodes, docs, words, percent))
+        found = connected_components(links)
+
+    placed = stored(_in_components(meetings, found), "placed-meetings")
+    sizes = placed.groupBy("band", "component").count()
+    mixed = sizes.groupBy("band").agg(F.max_by("component", F.struct("count", "component")).alias("main"),
+                                      F.count(F.lit(1)).alias("components"), F.sum("count").alias("n")).filter("components > 1 AND n > 2")
+    members = stored(placed.join(mixed, "band"), "mixed-bands")
+    apart = members.filter("component <> main").select("band", F.col("node").alias("x"), F.col("component").alias("x_component"))
     across = (apart.join(members, "band").filter("x_component <> component")
-              .select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
-              .join(first, ["a", "b"], "left_anti"))
+              .select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct())
     more = _confirmed(stored(across, "cross-pairs"), nodes, docs, words, percent)
     if not more.isEmpty():
         found = connected_components(links.union(more))
