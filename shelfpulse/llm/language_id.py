@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfpulse.llm.storage import stored
 from shelfpulse.llm.words import text_slices
 
 WINDOW = 256
@@ -133,9 +134,10 @@ def train_languages(labelled: DataFrame, texts_per_language: int = 400, windows_
     label, an id or a text teach nothing.
     """
     known = labelled.filter("lang IS NOT NULL AND doc_id IS NOT NULL AND text <> ''").select("doc_id", "text", "lang")
-    share = known.groupBy("lang").count().select(
+    # Written out, so that its size decides whether the texts must be shuffled to meet it.
+    share = stored(known.groupBy("lang").count().select(
         "lang", (F.lit(texts_per_language) / F.col("count")).alias("share"),
-        F.ceil(windows_per_language / F.least(F.lit(texts_per_language), "count")).cast("int").alias("wanted"))
+        F.ceil(windows_per_language / F.least(F.lit(texts_per_language), "count")).cast("int").alias("wanted")), "language-shares")
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("share") * 1_000_000
     pieces = known.join(share, "lang").filter(drawn).select("text", "lang", "wanted").mapInArrow(_sampled, "piece binary, lang string")
     rows = sorted((r.lang, bytes(r.piece)) for r in pieces.collect())
