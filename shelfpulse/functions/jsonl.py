@@ -104,10 +104,46 @@ def _last_wins(raw: Column) -> Column:
     return F.when(no_repeats, F.map_filter(raw, lambda k, v: v.isNotNull())).otherwise(deduped)
 
 
+# Marks put before string and number members while a line is parsed.  They are
+# noncharacters, which Unicode reserves for use inside a program.
+_TEXT, _NUMBER = "\ufdd0", "\ufdd1"
+_TEXT_MEMBER = rf'(?s)\G((?:[^":]++|{_STRING_LITERAL}|:(?!\s*+"))*+:\s*+)"({_STRING_LITERAL[1:-1]})"'
+_NUMBER_VALUE = (rf'(?s)\G((?:[^"0-9-]++|{_STRING_LITERAL})*+)(?<=[:,\[\s])'
+                 r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?![0-9.eE+-]|\s*+:)')
+
+
 def object_map(trimmed: Column) -> Column:
     """Members of the first JSON value as a map when it is an object (null
-    otherwise); repeated keys are all kept, in written order."""
-    return F.from_json(trimmed, "map<string,string>", STRICT_JSON)
+    otherwise); repeated keys are all kept, in written order.
+
+    Spark would write numbers anew, so they are parsed as strings, and string
+    members and numbers carry a mark in front until ``member_text``.
+    """
+    marked = F.regexp_replace(trimmed, _TEXT_MEMBER, f'$1"{_TEXT}$2"')
+    marked = F.regexp_replace(marked, _NUMBER_VALUE, f'$1"{_NUMBER}$2"')
+    return F.from_json(marked, "map<string,string>", STRICT_JSON)
+
+
+def _supplementary_characters(js: Column) -> Column:
+    """Spark writes characters beyond the Basic Multilingual Plane as two
+    escapes inside nested values; read those back as the character."""
+    quoted = F.replace(F.replace(js, F.lit("\\"), F.lit("\\\\")), F.lit('"'), F.lit('\\"'))
+    pairs = F.regexp_replace(quoted, r"\\\\(u[dD][89abAB][0-9a-fA-F]{2})\\\\(u[dD][c-fC-F][0-9a-fA-F]{2})", r"\\$1\\$2")
+    read = F.from_json(F.concat(F.lit('{"v":"'), pairs, F.lit('"}')), "v string")["v"]
+    return F.when(js.rlike(r"\\u[dD][89abAB]"), F.coalesce(read, js)).otherwise(js)
+
+
+def member_text(value: Column) -> Column:
+    """A member as text: strings unchanged, numbers and booleans as written,
+    nested values as compact JSON."""
+    nested = F.regexp_replace(F.replace(value, F.lit(_TEXT), F.lit("")), f'"{_NUMBER}([^"]*)"', "$1")
+    return (F.when(value.startswith(_TEXT) | value.startswith(_NUMBER), F.substring(value, 2, 2**31 - 1))
+            .otherwise(_supplementary_characters(_lowercase_hex_escapes(nested))))
+
+
+def is_string_member(trimmed: Column, key: str) -> Column:
+    """Whether an object's member is written as a JSON string."""
+    return F.coalesce(_last_wins(object_map(trimmed))[key].startswith(_TEXT), F.lit(False))
 
 
 def line_status(trimmed: Column, raw: Column, one: Column) -> Column:
@@ -124,7 +160,7 @@ def line_status(trimmed: Column, raw: Column, one: Column) -> Column:
 def line_fields(status: Column, raw: Column) -> Column:
     """Member key -> text of a kept line (strings unchanged, numbers and
     booleans as literals, nested values as compact JSON); null otherwise."""
-    return F.when(status == "kept", _last_wins(raw))
+    return F.when(status == "kept", F.transform_values(_last_wins(raw), lambda _, v: member_text(v)))
 
 
 def parse_line(line: Column | str) -> Column:

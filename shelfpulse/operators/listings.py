@@ -38,11 +38,12 @@ def first_listings(keyed: DataFrame) -> DataFrame:
     into the scan together with a second copy of the parse.  A job belongs to
     one source and day, so partitioning by them as well changes nothing but
     lets source and date filters of a report reach below the window and cut
-    lines before they are parsed.
+    lines before they are parsed.  The lines are dealt by job and product, so
+    one very large payload is sorted by many tasks.
     """
     scope = [c for c in ("sitemap_uid", "snapshot_date") if c in keyed.columns]
     w = Window.partitionBy(*scope, "scrape_job_id", "product_key").orderBy("line_no")
-    return (keyed.withColumn("_rank", F.row_number().over(w))
+    return (keyed.repartition("scrape_job_id", "product_key").withColumn("_rank", F.row_number().over(w))
             .where((F.col("_rank") == 1) & (F.col("status") == "kept")).drop("_rank"))
 
 

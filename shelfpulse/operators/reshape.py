@@ -16,7 +16,6 @@ from shelfpulse.functions.dates import period_label
 from shelfpulse.operators.ordering import with_position
 from shelfpulse.operators.totals import measures_of, row_totals, zero
 
-MAX_WIDE_PERIODS = 1000
 # Display labels of the measures.
 MEASURE_LABELS = {
     "quantity": "Quantity",
@@ -83,15 +82,13 @@ def pivot_wide(long: DataFrame, rows: list[str], period: str = "snapshot_date",
     gaps as 0), grid row totals on the right as ``total|<measure>``, and a
     final row with ``is_total`` set holding the column and grand totals.
 
-    The width is periods times measures, so the axis is capped; the long
-    form is the one that scales.
+    The width is periods times measures; for very many periods the long form
+    is the one that scales.
     """
     from shelfpulse.operators.totals import column_totals, grand_totals
 
     ms = measures_of(long)
     axis = axis if axis is not None else axis_values(long, period)
-    if len(axis) > MAX_WIDE_PERIODS:
-        raise ValueError(f"{len(axis)} periods is too wide for a crosstab; use the long form")
     labels = {v: _label_text(v, period) for v in axis}
     # One aggregate per (period, measure) under an explicit name: the same
     # work as DataFrame.pivot, without depending on how Spark names columns

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.dates import utc_date
-from shelfpulse.functions.jsonl import product_key
+from shelfpulse.functions.jsonl import is_string_member, product_key
 from shelfpulse.functions.numbers import clean_price, clean_quantity
 from shelfpulse.functions.text import unicode_trim
 from shelfpulse.operators.listings import first_listings, keyed_lines
@@ -93,10 +91,8 @@ def candidates_from_parsed(parsed: DataFrame, payloads: DataFrame, spec: FeedSpe
     lines (before deduplication), trimmed."""
     desc_key = spec.description_key
     desc = unicode_trim(F.col("fields")[desc_key])
-    # Numbers and nested objects also read back as text, so require the member
-    # to be written as a JSON string: an unescaped quoted key, a colon, a quote.
-    is_string = F.col("trimmed").rlike('"' + re.escape(desc_key) + r'"\s*:\s*"')
-    usable = (F.col("status") == "kept") & is_string & (desc != "")
+    # Numbers and nested objects also read back as text.
+    usable = (F.col("status") == "kept") & (desc != "") & is_string_member(F.col("trimmed"), desc_key)
     first = F.min(F.when(usable, F.struct(F.col("line_no").alias("n"), desc.alias("d"))))
     per_load = (parsed.groupBy("scrape_job_id").agg(first.alias("_c"))
                 .where(F.col("_c").isNotNull()).select("scrape_job_id", F.col("_c.d").alias("candidate")))

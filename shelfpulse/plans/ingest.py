@@ -34,7 +34,7 @@ from shelfpulse.schemas import DEFAULT_FEED, FACTS, RAW_ARCHIVE, SNAPSHOT_KEYS,
 from shelfpulse.session import work_folder
 from shelfpulse.sources import payloads as P
 from shelfpulse.sources.sinks import replace_snapshots
-from shelfpulse.sources.tables import Tables
+from shelfpulse.sources.tables import Tables, read_if_written
 
 PRODUCT_LOG = T.StructType([
     T.StructField("sitemap_uid", T.StringType()),
@@ -66,12 +66,7 @@ class SnapshotStore:
         return os.path.join(self.root, name)
 
     def _read(self, name: str, schema: T.StructType) -> DataFrame:
-        if os.path.exists(self.path(name)) or "://" in self.root:
-            try:
-                return self.spark.read.schema(schema).parquet(self.path(name))
-            except Exception:
-                pass
-        return self.spark.createDataFrame([], schema)
+        return read_if_written(self.spark, self.path(name), schema)
 
     def snapshots(self) -> DataFrame:
         return self._read("snapshots", SNAPSHOTS)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from shelfpulse.operators import dimensions as dims
 from shelfpulse.operators import reshape, totals
-from shelfpulse.operators.listings import collect_attributes, extract_attributes
 from shelfpulse.operators.ordering import sort_columns, with_position
 from shelfpulse.operators.pivot import (
     PivotRequest,
@@ -107,11 +106,9 @@ def filter_sitemap_facts(spark: SparkSession, root: str, sitemap_uid: str = DEFA
 
 def enrich_facts_job(spark: SparkSession, root: str) -> DataFrame:
     """Facts with snapshot time, load job and attribute map (empty when a
-    fact has none), via the attribute rows."""
+    fact has none)."""
     p = Pipeline(spark, root)
-    attrs = collect_attributes(extract_attributes(p.facts))
-    out = enrich_facts(p.facts.drop("attributes"), p.snapshots, attrs)
-    return out.select(*SNAPSHOT_KEYS, "product_key", "snapshot_time", "scrape_job_id",
+    return enrich_facts(p.facts, p.snapshots).select(*SNAPSHOT_KEYS, "product_key", "snapshot_time", "scrape_job_id",
                       "quantity", "price", "attributes")
 
 

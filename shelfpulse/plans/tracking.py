@@ -17,7 +17,7 @@ from shelfpulse.operators import sitemaps as S
 from shelfpulse.operators.snapshots import name_candidates, name_sitemaps, upsert_snapshots
 from shelfpulse.schemas import JOB_LEDGER
 from shelfpulse.session import work_folder
-from shelfpulse.sources.tables import Tables
+from shelfpulse.sources.tables import Tables, read_if_written
 
 AS_OF = dt.date(2025, 1, 5)
 RUN_TIME = dt.datetime(2025, 1, 5, 2, 0, tzinfo=dt.timezone.utc)
@@ -105,10 +105,7 @@ def weekly_auto_refresh(spark: SparkSession, root: str, run_time: dt.datetime =
 
 
 def _read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return spark.read.schema(JOB_LEDGER).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], JOB_LEDGER)
+    return read_if_written(spark, path, JOB_LEDGER)
 
 
 def trigger_scrapes(spark: SparkSession, root: str, sitemaps_dir: str | None = None,

@@ -15,26 +15,12 @@ _UID_IN_PATH = r"sitemap_uid=([^/]+)/"
 _JOB_IN_PATH = r"/([^/]+)\.jsonl$"
 
 
-def spread_for_parse(lines: DataFrame) -> DataFrame:
-    """Give the CPU-heavy parse every core.
-
-    A large table scans as thousands of splits and is returned as it is; a
-    table stored as a few big row groups would otherwise be parsed by a
-    handful of tasks, so its rows are dealt round-robin over the cores.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
-        return lines
-    return lines.repartition(cores)
-
-
 def parse_payload_lines(lines: DataFrame) -> DataFrame:
     """Add ``trimmed``, ``status`` and ``fields`` to every line row.
 
     Copies of a line (same job and line number) stay copies; callers decide
     where to collapse them, usually inside an aggregation they already need.
     """
-    lines = spread_for_parse(lines)
     return with_parsed_columns(lines, "line").select(*lines.columns, "trimmed", "status", "fields")
 
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from shelfpulse.schemas import RAW_TABLES
 
@@ -19,6 +21,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_TABLES[name]).parquet(table_path(root, name))
 
 
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A stored Parquet table, or an empty one where nothing has been written
+    yet.  Any other problem with reading it is an error."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class Tables:
     """Lazy access to the raw tables of one folder: ``Tables(spark, root).payloads``."""
 

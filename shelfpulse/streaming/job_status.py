@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelfpulse.schemas import JOB_EVENTS
+from shelfpulse.sources.tables import read_if_written
 
 TERMINAL = ("finished", "failed")
 
@@ -110,13 +111,11 @@ def current_statuses(spark: SparkSession, out_dir: str, jobs: DataFrame) -> Data
     """One row per ledger job from the stream's updates: the first final
     status a job reached, else its latest update; jobs never updated are
     ``requested``."""
-    try:
-        ups = spark.read.parquet(out_dir)
-    except Exception:
-        ups = spark.createDataFrame([], STATUS_SCHEMA + ", batch_id int")
+    ups = read_if_written(spark, out_dir, STATUS_SCHEMA + ", batch_id int")
     terminal = F.col("status").isin(*TERMINAL)
+    # Of final statuses the earliest batch's: a copy of an older event may come later.
     rank = Window.partitionBy("scrape_job_id").orderBy(
-        F.when(terminal, 0).otherwise(1), F.when(terminal, F.col("last_event_id")).otherwise(-F.col("last_event_id")))
+        F.when(terminal, 0).otherwise(1), F.when(terminal, F.col("batch_id")), -F.col("last_event_id"))
     best = (ups.withColumn("_r", F.row_number().over(rank)).where(F.col("_r") == 1)
             .select("scrape_job_id", "status", "scraper_job_id", "finished_at", "error_message"))
     return (jobs.select("scrape_job_id", "sitemap_uid").join(best, "scrape_job_id", "left")

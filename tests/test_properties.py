@@ -17,11 +17,11 @@ from tests import naive
 NUMBERISH = st.text(alphabet="0123456789.,- $€aZ\t\xa0", max_size=25)
 KEYISH = st.text(alphabet='abcXYZ09 _-"#()ßöİ\t', max_size=15)
 SPACEY = st.text(alphabet=" \t\xa0 　ab\n", max_size=12)
-# Characters of the Basic Multilingual Plane; see the known difference below
-# for supplementary characters inside nested values.
-BMP = st.characters(max_codepoint=0xFFFF, exclude_categories=("Cs",))
-VALUES = st.one_of(st.none(), st.booleans(), st.integers(-10**6, 10**6), st.text(alphabet=BMP, max_size=8),
-                   st.dictionaries(st.text(alphabet=BMP, max_size=3), st.text(alphabet=BMP, max_size=3), max_size=2))
+CHARACTERS = st.characters(exclude_categories=("Cs",))
+TEXTS = st.text(alphabet=CHARACTERS, max_size=8)
+NUMBERS = st.one_of(st.integers(), st.floats(allow_nan=False, allow_infinity=False))
+VALUES = st.one_of(st.none(), st.booleans(), NUMBERS, TEXTS, st.lists(st.one_of(NUMBERS, TEXTS), max_size=3),
+                   st.dictionaries(TEXTS, st.one_of(NUMBERS, TEXTS), max_size=2))
 OBJECTS = st.lists(st.tuples(st.sampled_from(["a", "b", "Rows", "price", "Größe"]), VALUES), max_size=5)
 SUFFIXES = st.sampled_from(["", " ", "}", "{}", " x", "]", "\t"])
 
@@ -62,9 +62,12 @@ def test_parse_agrees(spark, cases):
             assert dict(row["p"]["fields"]) == dict(fields), line
 
 
-@pytest.mark.xfail(strict=True, reason="Spark re-serialises nested values with supplementary "
-                                       "characters as escaped surrogate pairs")
-def test_nested_supplementary_characters(spark):
-    line = '{"a":{"\\ud800\\udc00":""}}'
-    got = spark.createDataFrame([(line,)], "line string").select(parse_line("line").alias("p")).first()
-    assert dict(got["p"]["fields"]) == dict(naive.parse(line)[1])
+@pytest.mark.parametrize("line", [
+    '{"a":{"\\ud800\\udc00":""}}', '{"a":{"b":"\\u001f \\\\u001F"}}', '{"a":12.50,"b":1e3,"c":-0,"d":[1.10,2],"e":{"f":1.50}}',
+    '{"a":12345678901234567.89,"b":"1.50","c": true , "d" : "x\\":\\"1" }', '{"a":012}', '{1:2}', '{"a":1,2:3}', '{"a":1.}', '{"a":-}',
+    '{"a":"{\\"b\\": 1.0}"}', '{"a":"","a":5,":":":","b":","}'])
+def test_text_of_values_is_kept(spark, line):
+    got = spark.createDataFrame([(line,)], "line string").select(parse_line("line").alias("p")).first()["p"]
+    status, fields = naive.parse(line)
+    assert got["status"] == status
+    assert status != "kept" or dict(got["fields"]) == dict(fields)
