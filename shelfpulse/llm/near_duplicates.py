@@ -184,7 +184,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                                       F.count(F.lit(1)).alias("components"), F.sum("count").alias("n")).filter("components > 1 AND n > 2")
     members = stored(placed.join(mixed, "band"), "mixed-bands")
     apart = members.filter("component <> main").select("band", F.col("node").alias("x"), F.col("component").alias("x_component"))
-    across = (apart.join(members, "band").filter("x_component <> component")
+    across = (apart.join(members, "band").filter("x_component <> component AND (component = main OR x < node)")
               .select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct())
     more = _confirmed(stored(across, "cross-pairs"), nodes, docs, words, percent)
     if not more.isEmpty():
