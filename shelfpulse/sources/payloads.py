@@ -31,8 +31,11 @@ def distinct_parsed_lines(lines: DataFrame, keep: Column) -> DataFrame:
     The condition is applied above the copy-collapsing window: a filter on
     the parse result placed lower would be pushed into the scan with the
     whole parse expression copied into it, parsing every line twice.
+
+    Copies have to meet in one task anyway, so the raw lines are shuffled and
+    then parsed, not the other way round.
     """
-    parsed = parse_payload_lines(lines)
+    parsed = parse_payload_lines(lines.repartition(*LINE_KEYS))
     w = Window.partitionBy(*LINE_KEYS).orderBy("line")
     return (parsed.withColumn("_copy", F.row_number().over(w))
             .where((F.col("_copy") == 1) & keep).drop("_copy"))
