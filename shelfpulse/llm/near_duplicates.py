@@ -12,8 +12,9 @@ No group of similar documents is ever turned into all its pairs.  Documents
 with equal sets are one node.  Each node is first compared with one other
 that it shares a band value with, then with the smallest node of each of its
 band values that is not in its component yet.  Where that leaves a band value
-with nodes of several components, nodes of different components are compared
-with each other, so that no link that the bands can show is lost.
+with nodes of several components, the full sets of its nodes are compared in
+blocks of bounded size, which give out nothing but the links found, so that no
+link that the bands can show is lost.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ REGISTERS = BANDS * ROWS
 BASE, RATE, LARGEST = 1.02, 20.0, 2**15 - 1
 # The standard error of the estimate at 0.8 is 0.02; estimates this far below the threshold are dropped.
 MARGIN = 0.15
+BLOCK_ELEMENTS = 2**15  # shingles that a block of nodes has on average
 
 _random = np.random.default_rng(20240114)
 _FACTOR = (_random.integers(0, 2**31, REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1))[:, None]
@@ -122,6 +124,61 @@ def _estimated(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterato
     return likely
 
 
+def similar_sets(one: list[np.ndarray], two: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places (i, j) at which the distinct elements of ``one[i]`` and
+    ``two[j]`` overlap by at least ``percent`` / 100 of their union."""
+    common = np.intersect1d(np.concatenate(one), np.concatenate(two))
+    marked = []
+    for sets in (one, two):
+        elements, row = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        at = np.minimum(np.searchsorted(common, elements), max(len(common) - 1, 0))
+        known = common[at] == elements if len(common) else np.zeros(len(elements), bool)
+        marks = np.zeros((len(sets), len(common)), np.float32)
+        marks[row[known], at[known]] = 1
+        marked.append(marks)
+    shared = np.rint(marked[0] @ marked[1].T).astype(np.int64)
+    sizes = np.add.outer([len(s) for s in one], [len(s) for s in two])
+    return np.nonzero((shared > 0) & (shared * 100 >= (sizes - shared) * percent))
+
+
+def _linked_in_blocks(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def block(column: pa.Array, i: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        members = column[i].values
+        sets = members.field("elements")
+        return (members.field("node").to_numpy(), members.field("component").to_numpy(),
+                [sets[k].values.to_numpy() for k in range(len(sets))])
+
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                (a, a_component, one), (b, b_component, two) = (block(batch.column(c), i) for c in ("apart", "members"))
+                # Sets of very different sizes can't be similar, and would make the table of marks wide.
+                sizes = np.array([len(s) for s in one])
+                fits = [k for k, s in enumerate(two) if sizes.min() * percent <= len(s) * 100 and len(s) * percent <= sizes.max() * 100]
+                if not fits:
+                    continue
+                x, y = similar_sets(one, [two[k] for k in fits], percent)
+                y = np.array(fits)[y]
+                new = a_component[x] != b_component[y]
+                yield pa.RecordBatch.from_arrays([pa.array(a[x[new]]), pa.array(b[y[new]])], ["a", "b"])
+    return linked
+
+
+def _confirmed_in_blocks(members: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The links between nodes of different components in one band value.
+    ``members`` has the nodes of each value, and its largest component."""
+    nodes = members.select("node").distinct()
+    sets = docs.join(nodes, docs["doc_id"] == nodes["node"]).select("node", "text").mapInArrow(
+        _full_sets(size), "node long, elements array<long>")
+    blocks = members.groupBy("band").agg(F.ceil(F.sum("n_shingles") / BLOCK_ELEMENTS).alias("blocks"))
+    dealt = stored(members.join(blocks, "band").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+                   .join(stored(sets, "member-sets"), "node"), "member-blocks")
+    together = lambda rows, name: rows.groupBy("band", "block").agg(
+        F.collect_list(F.struct("node", "component", "elements")).alias(name)).drop("block")
+    pairs = together(dealt.filter("component <> main"), "apart").join(together(dealt, "members"), "band")
+    return stored(pairs.select("apart", "members").mapInArrow(_linked_in_blocks(percent), "a long, b long").distinct(), "block-links")
+
+
 def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Of candidate pairs (a, b), those whose full sets are similar enough."""
     side = lambda c: nodes.select(F.col("node").alias(c), F.col("n_shingles").alias(f"{c}_n"),
@@ -129,7 +186,7 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, p
     sized = pairs.join(side("a"), "a").join(side("b"), "b").filter(
         F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent)
     likely = stored(sized.mapInArrow(_estimated(percent / 100 - MARGIN), "a long, b long"), "likely-pairs")
-    named = stored(likely.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "pair-members")
+    named = likely.select("a").union(likely.select("b")).distinct().toDF("node")
     texts = docs.join(named, docs["doc_id"] == named["node"]).select("node", "text")
     sets = stored(texts.mapInArrow(_full_sets(size), "node long, elements array<long>"), "pair-sets")
     joined = (likely.join(sets.select(F.col("node").alias("b"), F.col("elements").alias("b_set")), "b")
@@ -175,18 +232,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         pairs = _in_components(meetings, found).join(centres, "band").filter("component <> centre.component").select(
             F.col("centre.node").alias("a"), F.col("node").alias("b"))
         pairs = pairs.groupBy("b").agg(F.min("a").alias("a")) if one_each else pairs.distinct()
-        links = links.union(_confirmed(stored(pairs.select("a", "b"), "centre-pairs"), nodes, docs, words, percent))
+        links = links.union(_confirmed(pairs.select("a", "b"), nodes, docs, words, percent))
         found = connected_components(links)
+        links = found.toDF("a", "b")
 
     placed = stored(_in_components(meetings, found), "placed-meetings")
     sizes = placed.groupBy("band", "component").count()
     mixed = sizes.groupBy("band").agg(F.max_by("component", F.struct("count", "component")).alias("main"),
                                       F.count(F.lit(1)).alias("components"), F.sum("count").alias("n")).filter("components > 1 AND n > 2")
-    members = stored(placed.join(mixed, "band"), "mixed-bands")
-    apart = members.filter("component <> main").select("band", F.col("node").alias("x"), F.col("component").alias("x_component"))
-    across = (apart.join(members, "band").filter("x_component <> component AND (component = main OR x < node)")
-              .select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct())
-    more = _confirmed(stored(across, "cross-pairs"), nodes, docs, words, percent)
+    members = stored(placed.join(mixed.select("band", "main"), "band").join(nodes.select("node", "n_shingles"), "node"), "mixed-bands")
+    more = _confirmed_in_blocks(members, docs, words, percent)
     if not more.isEmpty():
         found = connected_components(links.union(more))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfpulse.llm.components import connected_components
 from shelfpulse.llm.exact_dedup import deduplicate
 from shelfpulse.llm.line_dedup import SURE_WORDS, remove_repeated_lines
-from shelfpulse.llm.near_duplicates import estimate_similarity, near_duplicates, registers
+from shelfpulse.llm.near_duplicates import estimate_similarity, near_duplicates, registers, similar_sets
 from tests.llm.odd_rows import SCHEMA, no_documents, odd_documents, prose, rows_of_texts
 
 
@@ -149,3 +149,15 @@ def test_repeated_lines_of_odd_rows(spark):
     short = got.filter(F.coalesce(F.char_length("text"), F.lit(0)) < 20).filter("lines_removed = 0")
     assert short.count() == 9 - 1
     assert remove_repeated_lines(no_documents(spark)).count() == 0
+
+
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_sets_compared_in_blocks_equal_pairwise_comparison(percent):
+    random = np.random.default_rng(percent)
+    base = random.integers(0, 2**64, 40, dtype=np.uint64).view(np.int64)
+    sets = [np.unique(np.append(random.choice(base, random.integers(1, 41), replace=False), random.integers(0, 50, k % 4))) for k in range(60)]
+    one, two = sets[:25], sets[20:]
+    expected = {(i, j) for i, a in enumerate(one) for j, b in enumerate(two)
+                if len(np.intersect1d(a, b)) * 100 >= len(np.union1d(a, b)) * percent}
+    assert set(zip(*(x.tolist() for x in similar_sets(one, two, percent)))) == expected
+    assert not len(similar_sets([base[:5]], [base[5:]], percent)[0])
