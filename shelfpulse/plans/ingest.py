@@ -5,16 +5,19 @@ Stored layout under one root folder (all Parquet):
 
 * ``snapshot_facts/``   facts, partitioned by ``sitemap_uid, snapshot_date``
 * ``raw_scrape_data/``  original text of each fact, same partitioning
-* ``snapshots/``        one row per snapshot: winning load and row count
+* ``snapshots/``        winning loads of snapshots and their row counts (append-only)
 * ``product_log/``      products first seen by loads (append-only)
 * ``name_log/``         name candidates of loads (append-only)
+* ``load_log/``         loads that are stored completely (append-only)
 
 A load run merges new loads into the stored snapshots: a snapshot is
 rewritten only when its winning load changes, whole, and every other
-partition is left as it is.  Products and names are append-only logs whose
-views (``products``, ``sitemap_names``) resolve to the earliest listing and
-the latest named load, so the result does not depend on the order or
-grouping in which loads arrive.  The snapshots table is written last.
+partition is left as it is.  Snapshots, products
+and names are append-only logs whose views (``snapshots``, ``products``,
+``sitemap_names``) resolve to the latest load, the earliest listing and the
+latest named load, so the result does not depend on the order or grouping in
+which loads arrive.  The snapshots and then the load log are written last: a
+load that was stopped before that is done again, a logged one is skipped.
 """
 
 from __future__ import annotations
@@ -54,6 +57,12 @@ NAME_LOG = T.StructType([
     T.StructField("candidate", T.StringType()),
 ])
 
+LOAD_LOG = T.StructType([
+    T.StructField("scrape_job_id", T.StringType()),
+    T.StructField("sitemap_uid", T.StringType()),
+    T.StructField("scraped_at", T.TimestampType()),
+])
+
 
 class SnapshotStore:
     """Paths and readers of the stored tables under one root."""
@@ -69,13 +78,16 @@ class SnapshotStore:
         return read_if_written(self.spark, self.path(name), schema)
 
     def snapshots(self) -> DataFrame:
-        return self._read("snapshots", SNAPSHOTS)
+        """One row per snapshot, that of its latest load."""
+        latest = F.max_by(F.struct("snapshot_time", "scrape_job_id", "row_count"), F.struct("snapshot_time", "scrape_job_id"))
+        return (self._read("snapshots", SNAPSHOTS).groupBy(*SNAPSHOT_KEYS).agg(latest.alias("_l"))
+                .select(*SNAPSHOT_KEYS, "_l.*"))
 
     def facts(self) -> DataFrame:
-        return self._read("snapshot_facts", FACTS).select(*FACTS.fieldNames())
+        return self._read("snapshot_facts", FACTS).where("product_key IS NOT NULL").select(*FACTS.fieldNames())
 
     def raw_archive(self) -> DataFrame:
-        return self._read("raw_scrape_data", RAW_ARCHIVE).select(*RAW_ARCHIVE.fieldNames())
+        return self._read("raw_scrape_data", RAW_ARCHIVE).where("row_hash IS NOT NULL").select(*RAW_ARCHIVE.fieldNames())
 
     def product_log(self) -> DataFrame:
         return self._read("product_log", PRODUCT_LOG)
@@ -83,6 +95,9 @@ class SnapshotStore:
     def name_log(self) -> DataFrame:
         return self._read("name_log", NAME_LOG)
 
+    def load_log(self) -> DataFrame:
+        return self._read("load_log", LOAD_LOG)
+
     def products(self, base: DataFrame) -> DataFrame:
         """The registry: ``base`` rows unchanged, plus each other product
         with the URL of its earliest listing among all loads."""
@@ -100,10 +115,14 @@ def ingest(spark: SparkSession, payloads: DataFrame, lines: DataFrame, root: str
     """Merge the given loads into the stored tables under ``root`` and
     return the snapshots table as stored afterwards.
 
-    Idempotent: loads already stored, or older than a stored winner of the
-    same day, change nothing and nothing is rewritten.
+    Idempotent: loads already stored are skipped before their lines are read,
+    and loads older than a stored winner of the same day replace nothing.
     """
     store = SnapshotStore(spark, root)
+    logged = store.load_log()
+    payloads = payloads.join(logged, [payloads[c].eqNullSafe(logged[c]) for c in LOAD_LOG.fieldNames()], "left_anti").checkpoint(eager=True)
+    if payloads.isEmpty():
+        return store.snapshots()
     stored = store.snapshots().checkpoint(eager=True)
     merged = SN.upsert_snapshots(
         stored.select("sitemap_uid", "scrape_job_id", F.col("snapshot_time").alias("scraped_at"),
@@ -120,8 +139,7 @@ def ingest(spark: SparkSession, payloads: DataFrame, lines: DataFrame, root: str
     listings = L.first_listings(keyed.join(winners, "scrape_job_id", "inner")).checkpoint(eager=True)
     facts = L.listing_facts(listings, spec)
     counts = SN.snapshot_row_counts(changed, facts).checkpoint(eager=True)
-    emptied = [(r["sitemap_uid"], r["snapshot_date"].isoformat())
-               for r in counts.where(F.col("row_count") == 0).collect()]
+    emptied = counts.where(F.col("row_count") == 0)
     replace_snapshots(facts, store.path("snapshot_facts"), emptied, within="product_key")
     replace_snapshots(L.archive_rows(listings), store.path("raw_scrape_data"), emptied, within="row_hash")
 
@@ -135,11 +153,8 @@ def ingest(spark: SparkSession, payloads: DataFrame, lines: DataFrame, root: str
     _append_new(new_names.select(*NAME_LOG.fieldNames()), store.path("name_log"))
     keyed.unpersist()
 
-    if counts.limit(1).count() > 0:
-        updated = changed.join(counts, SNAPSHOT_KEYS)
-        table = (stored.join(updated.select(*SNAPSHOT_KEYS), SNAPSHOT_KEYS, "left_anti")
-                 .unionByName(updated.select(*SNAPSHOTS.fieldNames())))
-        table.checkpoint(eager=True).write.mode("overwrite").parquet(store.path("snapshots"))
+    _append_new(changed.join(counts, SNAPSHOT_KEYS).select(*SNAPSHOTS.fieldNames()), store.path("snapshots"))
+    _append_new(payloads.select(*LOAD_LOG.fieldNames()).distinct(), store.path("load_log"))
     return store.snapshots()
 
 

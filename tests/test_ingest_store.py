@@ -75,16 +75,17 @@ def test_reload_replaces_whole_snapshots(spark, odd, tmp_path):
     assert listing(store) == before
 
 
-def test_emptied_snapshot_loses_its_facts(spark, tmp_path):
+@pytest.mark.parametrize("uid", ["s1", "shop:1/a=b %"])
+def test_emptied_snapshot_loses_its_facts(spark, tmp_path, uid):
     # Made-up loads for the test: the same source and day, first with two
     # listings, then a later empty payload.
     lines = spark.createDataFrame(
-        [("j1", 1, "s1", '{"manufacturer":"A","quantity-available":"5"}'),
-         ("j1", 2, "s1", '{"manufacturer":"B","quantity-available":"7"}')],
+        [("j1", 1, uid, '{"manufacturer":"A","quantity-available":"5"}'),
+         ("j1", 2, uid, '{"manufacturer":"B","quantity-available":"7"}')],
         "scrape_job_id string, line_no bigint, sitemap_uid string, line string")
     t1 = dt.datetime(2024, 3, 3, 2, tzinfo=dt.timezone.utc)
-    first = spark.createDataFrame([("p/j1.jsonl", "j1", "s1", t1, t1)], PAYLOADS)
-    later = spark.createDataFrame([("p/j2.jsonl", "j2", "s1", t1 + dt.timedelta(hours=3), t1 + dt.timedelta(hours=3))],
+    first = spark.createDataFrame([("p/j1.jsonl", "j1", uid, t1, t1)], PAYLOADS)
+    later = spark.createDataFrame([("p/j2.jsonl", "j2", uid, t1 + dt.timedelta(hours=3), t1 + dt.timedelta(hours=3))],
                                   first.schema)
     store = str(tmp_path / "store")
     I.ingest(spark, first, lines, store)
@@ -92,6 +93,30 @@ def test_emptied_snapshot_loses_its_facts(spark, tmp_path):
     snaps = I.ingest(spark, later, lines, store).collect()
     assert [(r["scrape_job_id"], r["row_count"]) for r in snaps] == [("j2", 0)]
     assert SnapshotStore(spark, store).facts().count() == 0
+    assert SnapshotStore(spark, store).raw_archive().count() == 0
+
+
+@pytest.mark.parametrize("stopped_at", ["name_log", "snapshots", "load_log"])
+def test_stopped_load_is_done_again(spark, odd, tmp_path, monkeypatch, stopped_at):
+    store = str(tmp_path / "store")
+    append = I._append_new
+
+    def stopping(rows, path):
+        if os.path.basename(path) == stopped_at:
+            raise InterruptedError(path)
+        append(rows, path)
+
+    early = Tables(spark, odd["dir"]).payloads.where("landed_at < '2024-07-01'")
+    lines = Tables(spark, odd["dir"]).payload_lines
+    I.ingest(spark, early, lines, store)
+    monkeypatch.setattr(I, "_append_new", stopping)
+    with pytest.raises(InterruptedError):
+        I.ingest_payloads(spark, odd["dir"], store_root=store)
+    monkeypatch.undo()
+    assert SnapshotStore(spark, store).snapshots().count() >= early.select("sitemap_uid").distinct().count()
+    snaps = I.ingest_payloads(spark, odd["dir"], store_root=store)
+    assert rows_of(snaps, SNAP_COLS) == dict_rows(expected_snapshots(odd), SNAP_COLS)
+    assert rows_of(SnapshotStore(spark, store).facts(), FACT_COLS) == dict_rows(list(odd["facts"].values()), FACT_COLS)
 
 
 def land(folder, base, drops=5, upto=None):
