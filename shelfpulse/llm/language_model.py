@@ -1,14 +1,21 @@
 """Stupid-backoff language-model scores by joins.
 
-Texts are read as bytes, so every n-gram fits in a number and the tables of
-the lower orders have a fixed largest size.  N-grams are exploded once per
-document with their counts, counted over the corpus in tables partitioned by
-n-gram, joined to the documents' n-grams and summed per document.
+The model knows words and pairs of neighbouring words.  Their counts over a
+corpus are tables partitioned by n-gram; the n-grams of the documents to be
+scored are exploded, joined with those tables and summed per document.
+
+Scores are logarithms, so backing off is a sum of two parts: every word
+counts with its own frequency, and a pair that the corpus knows adds what it
+knows better.  One join serves both parts, and pairs that the corpus does
+not know need no second one.
+
+A slice of texts sends each of its n-grams once, with the documents that hold
+it, so a very frequent n-gram is as many rows as there are slices.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import log
 
 import numpy as np
@@ -17,69 +24,85 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.llm.storage import stored
-from shelfpulse.llm.words import text_slices
+from shelfpulse.llm.words import text_slices, word_hashes
 
-ORDER = 3
 BACKOFF = 0.4
+LEAST_COUNT = 2  # a pair seen once may come from the very text that is scored
+SLICE_BYTES = 8 << 20
+NO_WORD = 0      # stands before the word in the counts of single words
+
+
+def _sorted_ngrams(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of a slice of texts: the distinct n-grams (previous word and word),
+    where each one's texts start and the last one's end, and those texts."""
+    words, firsts = word_hashes(data, starts)
+    known, word = np.unique(words, return_inverse=True)
+    text = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
+    inside = np.flatnonzero(text[1:] == text[:-1])
+    keys = np.concatenate([word, (word[inside] + 1) * len(known) + word[inside + 1]])
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    at = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, int)
+    before, last = np.divmod(keys[at], max(len(known), 1))
+    named = np.append(np.uint64(NO_WORD), known).view(np.int64)
+    return named[before], named[last + 1], np.append(at, len(keys)), np.concatenate([text, text[inside + 1]])[order]
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, data, starts in text_slices(batch.column("text"), SLICE_BYTES):
+            before, word, at, _ = _sorted_ngrams(data, starts)
+            yield pa.RecordBatch.from_arrays([pa.array(before), pa.array(word), pa.array(np.diff(at))], ["before", "word", "n"])
 
 
 def _exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column("doc_id")
-        for row, data, starts in text_slices(batch.column("text")):
-            data = data.astype(np.uint32)
-            rows, grams, counts = [], [], []
-            for i in range(len(starts) - 1):
-                text = data[starts[i]:starts[i + 1]]
-                if len(text) >= ORDER:
-                    found, n = np.unique((text[:-2] << 16) | (text[1:-1] << 8) | text[2:], return_counts=True)
-                    rows.append(np.full(len(found), row + i))
-                    grams.append(found)
-                    counts.append(n)
-            if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(grams).astype(np.int32)),
-                     pa.array(np.concatenate(counts).astype(np.int32))], ["doc_id", "gram", "n"])
-
-
-def document_ngrams(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``gram`` (its bytes as one number) and ``n`` for every
-    distinct n-gram of every text."""
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(_exploded, f"doc_id {id_type}, gram int, n int")
+        for row, data, starts in text_slices(batch.column("text"), SLICE_BYTES):
+            before, word, at, texts = _sorted_ngrams(data, starts)
+            held = pa.ListArray.from_arrays(pa.array(at, pa.int32()), ids.take(pa.array(texts + row)))
+            yield pa.RecordBatch.from_arrays([pa.array(before), pa.array(word), held], ["before", "word", "doc_ids"])
 
 
 def count_ngrams(corpus: DataFrame) -> DataFrame:
-    """``gram`` and ``count`` over all documents of a corpus."""
-    return stored(document_ngrams(corpus).groupBy("gram").agg(F.sum("n").alias("count")), "ngram-counts")
+    """``before``, ``word`` (hashes) and ``count`` over all texts of a corpus:
+    every word, with ``NO_WORD`` before it, and every pair of neighbouring
+    words that occurs at least ``LEAST_COUNT`` times."""
+    ngrams = corpus.select("text").mapInArrow(_counted, "before long, word long, n long")
+    counts = ngrams.groupBy("before", "word").agg(F.sum("n").alias("count"))
+    return stored(counts.filter((F.col("before") == NO_WORD) | (F.col("count") >= LEAST_COUNT)), "ngram-counts")
+
+
+def _ngram_scores(counts: DataFrame, size: int) -> DataFrame:
+    """What each n-gram adds to the logarithm of a text's score: a word its
+    frequency, a pair its gain over backing off to its second word."""
+    single = counts.filter(F.col("before") == NO_WORD)
+    named = lambda c: single.select(F.col("word").alias(c), F.col("count").alias(f"{c}_count"))
+    frequency = lambda count: F.log(F.col(count) / size)
+    pairs = counts.filter(F.col("before") != NO_WORD).join(named("before"), "before").join(named("word"), "word")
+    gain = F.log(F.col("count") / F.col("before_count")) - log(BACKOFF) - frequency("word_count")
+    return stored(single.select("before", "word", frequency("count").alias("value"))
+                  .union(pairs.select("before", "word", gain)), "ngram-scores")
 
 
 def score_documents(docs: DataFrame, counts: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_ngrams`` and ``score``: the mean logarithm of the
-    stupid-backoff score of a text's n-grams under ``counts``.
+    """``doc_id``, ``n_words`` and ``score``: the mean logarithm of the
+    stupid-backoff score of a text's words, given the word before each.
 
-    An n-gram that the corpus lacks is scored by its last two bytes, then by
-    its last one, each time times ``BACKOFF``; a byte that it lacks counts as
-    seen once.  Null texts and texts shorter than an n-gram have no n-grams
-    and a null score.  Rows that repeat an id are scored together.
+    A pair that ``counts`` lacks is scored by its second word's frequency
+    times ``BACKOFF``; a word that it lacks counts as seen once.  Words are
+    runs of characters other than ASCII white space, with A-Z read as a-z.
+    Null, empty and blank texts have no words and a null score.  Rows that
+    repeat an id are scored together.
     """
-    total = F.sum("count").alias("count")
-    pairs = counts.groupBy((F.col("gram") % 65536).alias("pair")).agg(total)            # at most 65,536 rows
-    heads = counts.groupBy(F.shiftright("gram", 8).alias("head")).agg(F.sum("count").alias("head_count"))  # likewise
-    singles = counts.groupBy((F.col("gram") % 256).alias("single")).agg(total)          # at most 256 rows
-    lasts = counts.groupBy(F.shiftright(F.col("gram") % 65536, 8).alias("before")).agg(F.sum("count").alias("before_count"))
-    size = counts.agg(F.sum("count")).first()[0] or 1
-    seen = stored(counts.join(F.broadcast(heads), F.shiftright("gram", 8) == F.col("head"))
-                  .select("gram", F.log(F.col("count") / F.col("head_count")).alias("full")), "ngram-scores")
-    by_pair = pairs.join(F.broadcast(lasts), F.shiftright("pair", 8) == F.col("before")).select(
-        "pair", (F.log(F.col("count") / F.col("before_count")) + log(BACKOFF)).alias("by_pair"))
-    by_single = singles.select("single", (F.log(F.col("count") / size) + 2 * log(BACKOFF)).alias("by_single"))
-    floor = F.lit(2 * log(BACKOFF) - log(size))
-    scored = (document_ngrams(docs).join(seen, "gram", "left")
-              .join(F.broadcast(stored(by_pair, "pair-scores")), F.col("gram") % 65536 == F.col("pair"), "left")
-              .join(F.broadcast(stored(by_single, "byte-scores")), F.col("gram") % 256 == F.col("single"), "left"))
-    sums = scored.groupBy("doc_id").agg(
-        F.sum("n").alias("n_ngrams"),
-        F.sum(F.col("n") * F.coalesce("full", "by_pair", "by_single", floor)).alias("total"))
-    return docs.select("doc_id").distinct().join(sums.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left").select(
-        "doc_id", F.coalesce("n_ngrams", F.lit(0)).alias("n_ngrams"), (F.col("total") / F.col("n_ngrams")).alias("score"))
+    size = counts.filter(F.col("before") == NO_WORD).agg(F.sum("count")).first()[0] or 1
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    ngrams = docs.select("doc_id", "text").mapInArrow(_exploded, f"before long, word long, doc_ids array<{id_type}>")
+    is_word = F.col("before") == NO_WORD
+    unknown = F.when(is_word, F.lit(-log(size))).otherwise(F.lit(0.0))
+    scored = ngrams.join(_ngram_scores(counts, size), ["before", "word"], "left").select(
+        F.explode("doc_ids").alias("id"), is_word.cast("long").alias("is_word"),
+        (F.coalesce("value", unknown) + F.when(is_word, F.lit(0.0)).otherwise(F.lit(log(BACKOFF)))).alias("value"))
+    sums = scored.groupBy("id").agg(F.sum("is_word").alias("n_words"), F.sum("value").alias("total"))
+    return docs.select("doc_id").distinct().join(sums, F.col("doc_id").eqNullSafe(F.col("id")), "left").select(
+        "doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"), (F.col("total") / F.col("n_words")).alias("score"))

@@ -91,6 +91,7 @@ def personal_data(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
-    """How likely every document's text is under n-gram counts of them all."""
+    """How likely every document's words are, each after the one before it, under
+    the counts of all documents."""
     docs = read_table(spark, tables, "documents")
     return score_documents(docs, count_ngrams(docs))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.llm.decontamination import find_contamination
 from shelfpulse.llm.language_id import identify_languages, train_languages
-from shelfpulse.llm.language_model import BACKOFF, count_ngrams, score_documents
+from shelfpulse.llm.language_model import BACKOFF, LEAST_COUNT, count_ngrams, score_documents
 from shelfpulse.llm.licences import LICENCE_TEXTS, scan_licences
 from shelfpulse.llm.personal_data import find_personal_data, pattern_spans
 from shelfpulse.llm.queries import document_languages, personal_data
@@ -144,23 +144,27 @@ def test_benchmark_passages(spark):
 
 
 def test_scores_match_brute_force(spark):
-    corpus, texts = ["abcab", "abd", "xyz é", None], ["abcab", "abx", "zzz", "bab", "", None, "ab", "QQQ"]
-    grams = lambda t: [t.encode()[i:i + 3] for i in range(len(t.encode()) - 2)]
-    counts = Counter(g for t in corpus if t for g in grams(t))
-    total = lambda of, value: sum(n for g, n in counts.items() if of(g) == value)
-
-    def score(g):
-        if counts[g]:
-            return counts[g] / total(lambda x: x[:2], g[:2])
-        if total(lambda x: x[1:], g[1:]):
-            return BACKOFF * total(lambda x: x[1:], g[1:]) / total(lambda x: x[1:2], g[1:2])
-        return BACKOFF**2 * max(1, total(lambda x: x[2:], g[2:])) / sum(counts.values())
+    corpus = ["the cat sat", "The cat ran\tand the cat sat", "a dog ran and ran and ran", None, "once"]
+    texts = ["the cat sat", "THE  dog\nsat", "unknown words", "ran and ran", "cat", "", " \n", None, "once a dog"]
+    words = lambda t: (t or "").lower().split()
+    pairs = lambda t: list(zip(words(t), words(t)[1:]))
+    single, double = Counter(w for t in corpus for w in words(t)), Counter(p for t in corpus for p in pairs(t))
+
+    def frequency(word):
+        return max(1, single[word]) / sum(single.values())
+
+    def score(before, word):
+        if double[before, word] >= LEAST_COUNT:
+            return double[before, word] / single[before]
+        return BACKOFF * frequency(word)
     table = lambda rows: spark.createDataFrame(rows_of_texts(rows), SCHEMA)
     got = score_documents(table(texts), count_ngrams(table(corpus))).orderBy("doc_id").collect()
+    assert len(got) == len(texts)
     for text, r in zip(texts, got):
-        own = grams(text or "")
-        assert r.n_ngrams == len(own)
-        assert r.score is None if not own else math.isclose(r.score, sum(math.log(score(g)) for g in own) / len(own))
+        own = words(text)
+        assert r.n_words == len(own)
+        expected = [math.log(frequency(own[0]))] + [math.log(score(*p)) for p in pairs(text)] if own else []
+        assert r.score is None if not own else math.isclose(r.score, sum(expected) / len(own))
 
 
 def test_scores_of_odd_rows(spark):
