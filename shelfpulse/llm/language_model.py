@@ -20,7 +20,7 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.llm.storage import stored
@@ -73,6 +73,11 @@ def count_ngrams(corpus: DataFrame) -> DataFrame:
     return stored(counts.filter((F.col("before") == NO_WORD) | (F.col("count") >= LEAST_COUNT)), "ngram-counts")
 
 
+def _ngram() -> Column:
+    """One number for both hashes of an n-gram, which halves what is shuffled."""
+    return F.xxhash64("before", "word").alias("ngram")
+
+
 def _ngram_scores(counts: DataFrame, size: int) -> DataFrame:
     """What each n-gram adds to the logarithm of a text's score: a word its
     frequency, a pair its gain over backing off to its second word."""
@@ -81,8 +86,7 @@ def _ngram_scores(counts: DataFrame, size: int) -> DataFrame:
     frequency = lambda count: F.log(F.col(count) / size)
     pairs = counts.filter(F.col("before") != NO_WORD).join(named("before"), "before").join(named("word"), "word")
     gain = F.log(F.col("count") / F.col("before_count")) - log(BACKOFF) - frequency("word_count")
-    return stored(single.select("before", "word", frequency("count").alias("value"))
-                  .union(pairs.select("before", "word", gain)), "ngram-scores")
+    return stored(single.select(_ngram(), frequency("count").alias("value")).union(pairs.select(_ngram(), gain)), "ngram-scores")
 
 
 def score_documents(docs: DataFrame, counts: DataFrame) -> DataFrame:
@@ -98,11 +102,10 @@ def score_documents(docs: DataFrame, counts: DataFrame) -> DataFrame:
     size = counts.filter(F.col("before") == NO_WORD).agg(F.sum("count")).first()[0] or 1
     id_type = docs.schema["doc_id"].dataType.simpleString()
     ngrams = docs.select("doc_id", "text").mapInArrow(_exploded, f"before long, word long, doc_ids array<{id_type}>")
-    is_word = F.col("before") == NO_WORD
-    unknown = F.when(is_word, F.lit(-log(size))).otherwise(F.lit(0.0))
-    scored = ngrams.join(_ngram_scores(counts, size), ["before", "word"], "left").select(
-        F.explode("doc_ids").alias("id"), is_word.cast("long").alias("is_word"),
-        (F.coalesce("value", unknown) + F.when(is_word, F.lit(0.0)).otherwise(F.lit(log(BACKOFF)))).alias("value"))
+    keyed = ngrams.select(_ngram(), (F.col("before") == NO_WORD).alias("is_word"), "doc_ids")
+    value = F.when(F.col("is_word"), F.coalesce("value", F.lit(-log(size)))).otherwise(F.coalesce("value", F.lit(0.0)) + log(BACKOFF))
+    scored = keyed.join(_ngram_scores(counts, size), "ngram", "left").select(
+        F.explode("doc_ids").alias("id"), F.col("is_word").cast("long").alias("is_word"), value.alias("value"))
     sums = scored.groupBy("id").agg(F.sum("is_word").alias("n_words"), F.sum("value").alias("total"))
     return docs.select("doc_id").distinct().join(sums, F.col("doc_id").eqNullSafe(F.col("id")), "left").select(
         "doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"), (F.col("total") / F.col("n_words")).alias("score"))
