@@ -12,7 +12,8 @@ LINE_KEYS = ["scrape_job_id", "line_no"]
 
 # landing/sitemap_uid=<uid>/snapshot_date=<YYYY-MM-DD>/<scrape_job_id>.jsonl
 _UID_IN_PATH = r"sitemap_uid=([^/]+)/"
-_JOB_IN_PATH = r"/([^/]+)\.jsonl$"
+# A payload is a file <job>.jsonl, or a folder of that name (also as <column>=<job>.jsonl) that Spark wrote.
+_JOB_IN_PATH = r"/(?:[^/=]+=)?([^/=]+)\.jsonl(?:/[^/]+)?$"
 
 
 def parse_payload_lines(lines: DataFrame) -> DataFrame:
