@@ -27,9 +27,8 @@ from shelfpulse.llm.storage import stored
 from shelfpulse.llm.words import text_slices, word_hashes
 
 BACKOFF = 0.4
-LEAST_COUNT = 2  # a pair seen once may come from the very text that is scored
 SLICE_BYTES = 8 << 20
-NO_WORD = 0      # stands before the word in the counts of single words
+NO_WORD = 0  # stands before the word in the counts of single words
 
 
 def _sorted_ngrams(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -67,10 +66,9 @@ def _exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def count_ngrams(corpus: DataFrame) -> DataFrame:
     """``before``, ``word`` (hashes) and ``count`` over all texts of a corpus:
     every word, with ``NO_WORD`` before it, and every pair of neighbouring
-    words that occurs at least ``LEAST_COUNT`` times."""
+    words."""
     ngrams = corpus.select("text").mapInArrow(_counted, "before long, word long, n long")
-    counts = ngrams.groupBy("before", "word").agg(F.sum("n").alias("count"))
-    return stored(counts.filter((F.col("before") == NO_WORD) | (F.col("count") >= LEAST_COUNT)), "ngram-counts")
+    return stored(ngrams.groupBy("before", "word").agg(F.sum("n").alias("count")), "ngram-counts")
 
 
 def _ngram() -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.llm.decontamination import find_contamination
 from shelfpulse.llm.language_id import identify_languages, train_languages
-from shelfpulse.llm.language_model import BACKOFF, LEAST_COUNT, count_ngrams, score_documents
+from shelfpulse.llm.language_model import BACKOFF, count_ngrams, score_documents
 from shelfpulse.llm.licences import LICENCE_TEXTS, scan_licences
 from shelfpulse.llm.personal_data import find_personal_data, pattern_spans
 from shelfpulse.llm.queries import document_languages, personal_data
@@ -154,7 +154,7 @@ def test_scores_match_brute_force(spark):
         return max(1, single[word]) / sum(single.values())
 
     def score(before, word):
-        if double[before, word] >= LEAST_COUNT:
+        if double[before, word]:
             return double[before, word] / single[before]
         return BACKOFF * frequency(word)
     table = lambda rows: spark.createDataFrame(rows_of_texts(rows), SCHEMA)
