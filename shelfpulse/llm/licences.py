@@ -1,6 +1,6 @@
 """Licence scan by canonical digests.
 
-Texts are brought to a canonical form (lower case, no copyright lines, no
+Texts are brought to a canonical form (lower case, no copyright statements, no
 punctuation, one spelling of equivalent words), hashed, and looked up among
 the digests of known licences: the entire text by a hash join, and each line
 among the one-line notices.
@@ -19,6 +19,14 @@ EQUIVALENT_WORDS = {
     "whilst": "while", "wilful": "willful", "fulfil ": "fulfill ",
 }
 
+# A line that names who holds the copyright.  A licence's own sentences may break
+# before the same marks; the words listed here are how they go on.
+COPYRIGHT_STATEMENT = (
+    r"(?im)^[^\S\n]*(?:copyright(?=[^\S\n]*[^\s,.;\p{L}\p{Pd}\"'”’)/])"
+    r"|copyright[^\S\n]+(?=\p{L})(?!(?:notices?|holders?|owners?|ownership|licen[cs]es?|laws?|statements?|disclaimers?|"
+    r"interests?|permission|treaty|doctrines|and|or|are|is|if|in|on|to|(?-i:the))\b)"
+    r"|©|\(c\)(?=[^\S\n]*\S)(?![^\S\n]+(?:you|under)\b))[^\n]*$")
+
 _WARRANTY = (
     'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED '
     "TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL "
@@ -60,19 +68,22 @@ LICENCE_NOTICES = {
 }
 
 
-def canonical_lines(text: Column) -> Column:
-    """The lines of a text in canonical form; blank lines are left out and a
-    line that starts with a copyright mark is dropped."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^[^\S\n]*(?:copyright|©|\(c\))[^\n]*$", "")
-    plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
+def _spelled(plain: Column) -> Column:
     for word, kept in EQUIVALENT_WORDS.items():
         plain = F.replace(plain, F.lit(word), F.lit(kept))
-    return F.filter(F.transform(F.split(plain, "\n"), F.trim), lambda line: line != "")
+    return plain
+
+
+def canonical_lines(text: Column) -> Column:
+    """The lines of a text in canonical form; blank lines and copyright
+    statements are left out."""
+    plain = F.regexp_replace(F.lower(F.regexp_replace(text, COPYRIGHT_STATEMENT, "")), r"[^\p{L}\p{N}\n]+", " ")
+    return F.filter(F.transform(F.split(_spelled(plain), "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def text_digest(lines: Column) -> Column:
-    """SHA-256 of an entire text given as canonical lines."""
-    return F.sha2(F.array_join(lines, " "), 256)
+    """SHA-256 of an entire text given as canonical lines, wherever they break."""
+    return F.sha2(_spelled(F.array_join(lines, " ")), 256)
 
 
 def scan_licences(docs: DataFrame, texts: dict[str, str] = LICENCE_TEXTS,

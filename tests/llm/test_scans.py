@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -116,6 +117,18 @@ def test_licences(spark):
     assert scan_licences(no_documents(spark)).count() == 0
 
 
+def wrapped(text, width):
+    """The paragraphs of a text filled to a width, but for copyright statements."""
+    return "\n\n".join(p if re.search(r"(?i)copyright (\(c\)|\[)", p) else textwrap.fill(p, width) for p in re.split(r"\n\s*\n", text))
+
+
+def test_licences_wrapped_at_any_width(spark):
+    names = ["Copyright (c) 2020 A. Nobody", "Copyright 2020 A. Nobody", "copyright The Nobodies", "© A. Nobody", "(C) A. Nobody"]  # made up
+    texts = [(name, names[width % 5] + "\n\n" + wrapped(text, width)) for name, text in LICENCE_TEXTS.items() for width in range(40, 101)]
+    got = scan_licences(spark.createDataFrame(rows_of_texts([t for _, t in texts]), SCHEMA)).collect()
+    assert [(texts[r.doc_id][0], r.doc_id) for r in got if r.licence != texts[r.doc_id][0]] == []
+
+
 def test_benchmark_passages(spark):
     rng = random.Random(3)
     items = [prose(100 + i, rng.randint(14, 60)) for i in range(20)] + [None, "", "two words"]
