@@ -8,6 +8,9 @@ among the one-line notices.
 
 from __future__ import annotations
 
+import os
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,21 +43,56 @@ _DISCLAIMER = (
     "OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN "
     "CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.")
 
-# Known licence texts by SPDX identifier.
+TEXTS_DIR = os.path.join(os.path.dirname(__file__), "licence_texts")
+
+
+def _stored_texts() -> dict[str, str]:
+    texts = {}
+    for file in sorted(os.listdir(TEXTS_DIR)):
+        with open(os.path.join(TEXTS_DIR, file), encoding="utf-8") as fh:
+            texts[file.removesuffix(".txt")] = fh.read()
+    return texts
+
+
+# Known licence texts by SPDX identifier, without titles and copyright statements.
 LICENCE_TEXTS = {
-    "MIT": "MIT License\n\nPermission is hereby granted, free of charge, to any person obtaining a copy of this "
+    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
            'software and associated documentation files (the "Software"), to deal in the Software without '
            "restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, "
            "sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished "
            "to do so, subject to the following conditions:\n\nThe above copyright notice and this permission notice "
            "shall be included in all copies or substantial portions of the Software.\n\n" + _WARRANTY,
-    "ISC": "ISC License\n\nPermission to use, copy, modify, and/or distribute this software for any purpose with or "
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
            "without fee is hereby granted, provided that the above copyright notice and this permission notice "
            "appear in all copies.\n\n" + _DISCLAIMER,
     "0BSD": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
             "hereby granted.\n\n" + _DISCLAIMER,
+    **_stored_texts(),
 }
 
+# Titles that usually stand above them; each text is also known without one.
+LICENCE_TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)", "The ISC License (ISC)"],
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD", "BSD Zero Clause License (0BSD)"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The 2-Clause BSD License", 'BSD 2-Clause "Simplified" License',
+                     "Simplified BSD License", "The BSD 2-Clause License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The 3-Clause BSD License", 'BSD 3-Clause "New" or "Revised" License',
+                     "New BSD License", "The BSD 3-Clause License"],
+    "Apache-2.0": ["Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/",
+                   "Apache License\nVersion 2.0, January 2004"],
+    "GPL-2.0-only": ["GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991"],
+    "GPL-3.0-only": ["GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007"],
+    "LGPL-2.1-only": ["GNU LESSER GENERAL PUBLIC LICENSE\nVersion 2.1, February 1999"],
+    "LGPL-3.0-only": ["GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007"],
+    "MPL-2.0": ["Mozilla Public License Version 2.0", "Mozilla Public License, version 2.0"],
+    "CC0-1.0": ["Creative Commons Legal Code\nCC0 1.0 Universal", "CC0 1.0 Universal"],
+    "Zlib": ["zlib License", "The zlib License", "zlib/libpng License"],
+    "Unlicense": ["The Unlicense", "Unlicense"],
+}
+RESERVED = "All rights reserved."  # often a line of its own below the copyright statement
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"  # advice on how to apply the licence may follow
+
 # One-line notices by SPDX identifier.
 LICENCE_NOTICES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
@@ -65,6 +103,7 @@ LICENCE_NOTICES = {
                      "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.",
                   "This work is licensed under a Creative Commons Attribution 4.0 International License."],
+    "LicenseRef-All-Rights-Reserved": [RESERVED],
 }
 
 
@@ -86,6 +125,13 @@ def text_digest(lines: Column) -> Column:
     return F.sha2(_spelled(F.array_join(lines, " ")), 256)
 
 
+def usual_forms(text: str) -> list[str]:
+    """A licence text as it is, without numbers before its clauses, and each of
+    both without what follows the end of its terms."""
+    forms = [text, re.sub(r"(?m)^[^\S\n]*\d\.[^\S\n]+", "", text)]
+    return list(dict.fromkeys(forms + [f.partition(END_OF_TERMS)[0] + END_OF_TERMS for f in forms if END_OF_TERMS in f]))
+
+
 def scan_licences(docs: DataFrame, texts: dict[str, str] = LICENCE_TEXTS,
                   notices: dict[str, list[str]] = LICENCE_NOTICES) -> DataFrame:
     """One row per document: ``doc_id``, ``licence`` (identifier if the entire
@@ -93,14 +139,21 @@ def scan_licences(docs: DataFrame, texts: dict[str, str] = LICENCE_TEXTS,
     identifiers of the one-line notices among its lines) and
     ``canonical_sha256``.
 
-    Null, empty and unknown texts get a null licence and no notices.
+    Each text is known with and without its usual titles, clause numbers and
+    closing advice.  Null, empty and unknown texts get a null licence and no
+    notices.
     ``texts`` and ``notices`` are tables of constants, so the joined side has
     a fixed size.  Columns other than ``doc_id`` and ``text`` are not read.
     """
     spark = docs.sparkSession
     one_line = [(name, notice) for name, own in notices.items() for notice in own]
-    known = (spark.createDataFrame([*texts.items(), *one_line], "licence string, known_text string")
-             .select("licence", text_digest(canonical_lines(F.col("known_text"))).alias("canonical_sha256"))
+    whole = [(name, ["", *LICENCE_TITLES.get(name, [])], ["", RESERVED], form) for name, text in texts.items() for form in usual_forms(text)]
+    forms = spark.createDataFrame(whole + [(name, [""], [""], notice) for name, notice in one_line],
+                                  "licence string, titles array<string>, reserved array<string>, body string")
+    heads = (forms.withColumn("body", canonical_lines(F.col("body"))).withColumn("title", F.explode("titles"))
+             .withColumn("line", F.explode("reserved")))
+    known = (heads.select("licence", text_digest(F.concat(canonical_lines(F.col("title")), canonical_lines(F.col("line")), "body"))
+                          .alias("canonical_sha256"))
              .groupBy("canonical_sha256").agg(F.min("licence").alias("licence")))
     lines = docs.select("doc_id", canonical_lines(F.coalesce(F.col("text"), F.lit(""))).alias("lines"))
     line_names = F.array(*[

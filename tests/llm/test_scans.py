@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfpulse.llm.decontamination import find_contamination
 from shelfpulse.llm.language_id import identify_languages, train_languages
 from shelfpulse.llm.language_model import BACKOFF, count_ngrams, score_documents
-from shelfpulse.llm.licences import LICENCE_TEXTS, scan_licences
+from shelfpulse.llm.licences import LICENCE_TEXTS, LICENCE_TITLES, scan_licences
 from shelfpulse.llm.personal_data import find_personal_data, pattern_spans
 from shelfpulse.llm.queries import document_languages, personal_data
 from shelfpulse.llm.storage import read_table
@@ -119,7 +119,7 @@ def test_licences(spark):
 
 def wrapped(text, width):
     """The paragraphs of a text filled to a width, but for copyright statements."""
-    return "\n\n".join(p if re.search(r"(?i)copyright (\(c\)|\[)", p) else textwrap.fill(p, width) for p in re.split(r"\n\s*\n", text))
+    return "\n\n".join(p if re.search(r"(?i)copyright (\(c\)|\[)", p) else textwrap.fill(p, width, break_long_words=False) for p in re.split(r"\n\s*\n", text))
 
 
 def test_licences_wrapped_at_any_width(spark):
@@ -129,6 +129,19 @@ def test_licences_wrapped_at_any_width(spark):
     assert [(texts[r.doc_id][0], r.doc_id) for r in got if r.licence != texts[r.doc_id][0]] == []
 
 
+def test_common_licences_with_and_without_titles(spark):
+    bsd = LICENCE_TEXTS["BSD-3-Clause"]
+    owner = "Copyright (c) 2020 A. Nobody\n"  # made up
+    texts = [(name, f"{title}\n\n{owner}{text}") for name, text in LICENCE_TEXTS.items() for title in ["", *LICENCE_TITLES[name]]]
+    texts += [("BSD-3-Clause", owner + "All rights reserved.\n\n" + re.sub(r"(?m)^\d\.", "*", bsd)),
+              ("Apache-2.0", LICENCE_TEXTS["Apache-2.0"].split("APPENDIX:")[0]), (None, bsd.replace("retain", "drop")),
+              (None, "some text\nAll rights reserved.")]
+    got = scan_licences(spark.createDataFrame(rows_of_texts([t for _, t in texts]), SCHEMA)).orderBy("doc_id").collect()
+    assert [r.licence for r in got] == [name for name, _ in texts]
+    assert got[-1].notices == ["LicenseRef-All-Rights-Reserved"]
+    assert {"MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0"} <= set(LICENCE_TEXTS)
+
+
 def test_benchmark_passages(spark):
     rng = random.Random(3)
     items = [prose(100 + i, rng.randint(14, 60)) for i in range(20)] + [None, "", "two words"]
