@@ -71,16 +71,18 @@ def window_starts(text: str) -> list[int]:
     """Where to lay windows so that every character within ``REACH`` of a digit
     or @ is tagged; neighbouring windows overlap by half."""
     starts: list[int] = []
-    covered = -1
+    covered = 0
     for m in _SIGNAL.finditer(text):
-        at = m.start()
-        if at + REACH <= covered:
+        end = min(m.start() + REACH + 1, len(text))
+        if end <= covered:
             continue
-        start = max(0, at - REACH)
+        start = max(0, m.start() - REACH)
         if starts and start <= covered:
             start = min(start, starts[-1] + WINDOW // 2)
         starts.append(start)
-        covered = start + WINDOW
+        while starts[-1] + WINDOW < end:
+            starts.append(starts[-1] + WINDOW // 2)
+        covered = starts[-1] + WINDOW
     return starts
 
 

@@ -16,10 +16,10 @@ from shelfpulse.llm.decontamination import find_contamination
 from shelfpulse.llm.language_id import identify_languages, train_languages
 from shelfpulse.llm.language_model import BACKOFF, count_ngrams, score_documents
 from shelfpulse.llm.licences import LICENCE_TEXTS, LICENCE_TITLES, scan_licences
-from shelfpulse.llm.personal_data import find_personal_data, pattern_spans
+from shelfpulse.llm.personal_data import REACH, find_personal_data, pattern_spans, window_starts
 from shelfpulse.llm.queries import document_languages, personal_data
 from shelfpulse.llm.storage import read_table
-from shelfpulse.llm.tagger import default_tagger, decode, gradients, labelled_windows, new_tagger
+from shelfpulse.llm.tagger import WINDOW, default_tagger, decode, gradients, labelled_windows, new_tagger
 from tests.conftest import tables_dir
 from tests.llm.odd_rows import SCHEMA, no_documents, odd_documents, prose, rows_of_texts
 
@@ -85,6 +85,18 @@ def test_tagger_adds_other_spellings(spark):
     assert found == [[("phone", "(988) 555-2485")], [("email", "anna.b @ mail.example.com")], [], []]
 
 
+def test_windows_leave_no_gap(spark):
+    address = "anna.b @ mail.example.com"  # made up
+    filler = "please write to them at any time and we will answer as soon as we can so that nobody has to wait for long "
+    texts = ["so we have 7 " + (filler * 2)[-n:] + address for n in range(1, 140)]
+    for text in texts:
+        tagged = {k for start in window_starts(text) for k in range(start, start + WINDOW)}
+        assert all(k in tagged for m in re.finditer("[0-9@]", text) for k in range(max(0, m.start() - REACH), min(len(text), m.start() + REACH + 1)))
+    found = find_personal_data(spark.createDataFrame(rows_of_texts(texts), SCHEMA)).orderBy("doc_id").collect()
+    missed = [i for i, (t, r) in enumerate(zip(texts, found)) if address not in [t[s.start:s.end] for s in r.spans]]
+    assert missed == []
+
+
 def test_tagger_gradients_and_accuracy():
     x, tags = labelled_windows(12, 5)
     tagger = new_tagger()
