@@ -5,6 +5,11 @@ number of words, the smallest hash of a shorter run of lines is selected as
 a fingerprint, so two texts that share such a stretch share a fingerprint.
 Each fingerprint is joined with its first position only, the match is
 extended both ways over the lines of both texts, and the later run goes.
+
+The first position of a frequent line may lie in another text than the one
+that a longer run repeats.  So the stretches of the guaranteed length around
+repeated fingerprints are also joined as a whole, each with its own first
+position.
 """
 
 from __future__ import annotations
@@ -32,6 +37,14 @@ def text_lines(text: str) -> list[tuple[int, str]]:
     return [(i, line) for i, line in enumerate(map(str.strip, text.split("\n"))) if line]
 
 
+def run_values(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the runs of lines from ``starts`` to before ``ends``."""
+    n = len(hashes)
+    powers, inverse = (np.cumprod(np.full(n + 1, x)) * np.uint64(pow(int(x), -1, 2**64)) for x in (_BASE, _INVERSE))
+    summed = np.append(np.uint64(0), np.cumsum(hashes * powers[:n]))
+    return mix((summed[ends] - summed[starts]) * inverse[starts])
+
+
 def fingerprints(hashes: np.ndarray, words: np.ndarray) -> dict[int, int]:
     """Selected runs of a text's lines: first line and the run's hash."""
     n = len(hashes)
@@ -40,10 +53,8 @@ def fingerprints(hashes: np.ndarray, words: np.ndarray) -> dict[int, int]:
         return {}
     run_end = np.searchsorted(before, before[:-1] + RUN_WORDS)
     sure_end = np.searchsorted(before, before[:-1] + SURE_WORDS)
-    powers, inverse = (np.cumprod(np.full(n + 1, x)) * np.uint64(pow(int(x), -1, 2**64)) for x in (_BASE, _INVERSE))
-    summed = np.append(np.uint64(0), np.cumsum(hashes * powers[:n]))
     runs = int(np.searchsorted(run_end, n, "right"))
-    values = mix((summed[run_end[:runs]] - summed[:runs]) * inverse[:runs]).tolist()
+    values = run_values(hashes, np.arange(runs), run_end[:runs]).tolist()
     chosen: dict[int, int] = {}
     best = -1
     for i in range(runs):
@@ -61,20 +72,49 @@ def fingerprints(hashes: np.ndarray, words: np.ndarray) -> dict[int, int]:
     return chosen
 
 
+def sure_stretches(words: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the shortest stretches of ``SURE_WORDS`` words from
+    each line on and up to each line, if they hold the run of a mark.  Every
+    line of a longer run lies in a stretch within that run."""
+    n = len(words)
+    before = np.append(0, np.cumsum(words))
+    ends = np.searchsorted(before, before[:-1] + SURE_WORDS)
+    onward = np.flatnonzero(ends <= n)
+    upto = np.flatnonzero(before >= SURE_WORDS)
+    back = np.searchsorted(before, before[upto] - SURE_WORDS, "right") - 1
+    starts, ends = np.unique(np.stack([np.append(onward, back), np.append(ends[onward], upto)]), axis=1)
+    marks = np.sort(marks)
+    run_ends = np.append(np.searchsorted(before, before[marks] + RUN_WORDS), n + 1)
+    held = run_ends[np.searchsorted(marks, starts)] <= ends
+    return starts[held], ends[held]
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            lines, words, marks = (np.asarray(batch.column(c)[i].values) for c in ("lines", "words", "marks"))
+            starts, ends = sure_stretches(words, marks)
+            doc = batch.column("doc").take(pa.array(np.full(len(starts), i)))
+            run = run_values(lines.view(np.uint64), starts, ends).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [doc, pa.array(starts, pa.int32()), pa.array(ends - 1, pa.int32()), pa.array(run)], ["doc", "first", "last", "run"])
+
+
 def _profiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        lines, marks = [], []
+        lines, words, marks = [], [], []
         for text in batch.column("text"):
             own = text_lines(text.as_py() or "")
             digests = b"".join(hashlib.blake2b(line.encode(), digest_size=8).digest() for _, line in own)
             hashes = np.frombuffer(digests, np.uint64)
-            chosen = fingerprints(hashes, np.array([len(line.split()) for _, line in own], np.int64))
+            words.append(np.array([len(line.split()) for _, line in own], np.int32))
+            chosen = fingerprints(hashes, words[-1])
             lines.append(hashes.view(np.int64))
             marks.append([{"at": at, "run": int(np.uint64(h).astype(np.int64))} for at, h in chosen.items()])
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("text_key"), pa.array(lines, pa.list_(pa.int64())),
-             pa.array(marks, pa.list_(pa.struct([("at", pa.int32()), ("run", pa.int64())])))],
-            ["doc_id", "text_key", "lines", "marks"])
+             pa.array(words, pa.list_(pa.int32())), pa.array(marks, pa.list_(pa.struct([("at", pa.int32()), ("run", pa.int64())])))],
+            ["doc_id", "text_key", "lines", "words", "marks"])
 
 
 def extended(later: np.ndarray, earlier: np.ndarray, pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -145,18 +185,24 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     docs = docs.drop("lines_removed", "has_text_left")
     key = F.xxhash64("doc_id", "text")
     profiles = stored(docs.select(F.col("doc_id").cast("long"), key.alias("text_key"), "text").mapInArrow(
-        _profiled, "doc_id long, text_key long, lines array<long>, marks array<struct<at: int, run: long>>"), "line-profiles")
+        _profiled, "doc_id long, text_key long, lines array<long>, words array<int>, marks array<struct<at: int, run: long>>"), "line-profiles")
     doc = F.struct("doc_id", "text_key").alias("doc")
     marks = profiles.select(doc, F.explode("marks").alias("m")).select("doc", "m.at", "m.run")
     firsts = marks.groupBy("run").agg(F.min(F.struct("doc", "at")).alias("f"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    later = marks.join(firsts, "run").filter("doc <> f.doc OR at <> f.at")
+    repeated = stored(marks.join(firsts, "run").select("doc", "at", "f"), "repeated-marks")
+    later = repeated.filter("doc <> f.doc OR at <> f.at")
     pairs = later.groupBy("doc", F.col("f.doc").alias("first_doc")).agg(
         F.collect_set(F.struct("at", F.col("f.at").alias("first_at"))).alias("pairs"))
-    lines = profiles.groupBy(doc).agg(F.first("lines").alias("lines"))
+    lines = profiles.groupBy(doc).agg(F.first("lines").alias("lines"), F.first("words").alias("words"))
     matched = (stored(pairs, "line-matches").join(lines.select("doc", F.col("lines").alias("later")), "doc")
                .join(lines.select(F.col("doc").alias("first_doc"), F.col("lines").alias("earlier")), "first_doc"))
     found = matched.select("doc", "pairs", "later", "earlier").mapInArrow(
         _extended, "doc struct<doc_id: long, text_key: long>, first int, last int")
+    stretches = stored(repeated.groupBy("doc").agg(F.collect_set("at").alias("marks")).join(lines, "doc").mapInArrow(
+        _stretches, "doc struct<doc_id: long, text_key: long>, first int, last int, run long"), "line-stretches")
+    first_stretches = stretches.groupBy("run").agg(
+        F.min(F.struct("doc", "first")).alias("f"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    found = found.union(stretches.join(first_stretches, "run").filter("doc <> f.doc OR first <> f.first").select("doc", "first", "last"))
     key_name, runs_name = free_names(docs, "text_key", "runs")
     runs = stored(found.groupBy(F.col("doc.text_key").alias(key_name)).agg(
         F.collect_set(F.struct("first", "last")).alias(runs_name)), "line-runs")

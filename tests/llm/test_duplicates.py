@@ -142,6 +142,18 @@ def test_every_sure_run_is_found(spark):
     assert [r.text for r in got] == kept
 
 
+def test_runs_with_a_frequent_line_are_found(spark):
+    """Two lines repeat a text together, and one of them alone an earlier text."""
+    texts, kept = [], []
+    for k in range(12):  # either line may have the smaller hash
+        a, b = (prose(7000 + 2 * k + i, SURE_WORDS // 2, SURE_WORDS) for i in range(2))
+        own = [prose(8000 + 3 * k + i, 40) for i in range(3)]
+        texts += [f"{own[0]}\n{a if k % 2 else b}", f"{a}\n{b}\n{own[1]}", f"{a}\n{b}\n{own[2]}"]
+        kept.append(own[2])
+    got = remove_repeated_lines(spark.createDataFrame(rows_of_texts(texts), SCHEMA)).orderBy("doc_id").collect()
+    assert [r.text for r in got[2::3]] == kept
+
+
 def test_repeated_lines_of_odd_rows(spark):
     docs = odd_documents(spark)
     got = remove_repeated_lines(docs)
