@@ -3,6 +3,7 @@ parameters.  Each function takes (spark, tables folder)."""
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,8 @@ from shelfpulse.llm.packing import pack_documents
 from shelfpulse.llm.personal_data import find_personal_data, span_list
 from shelfpulse.llm.sharding import shard_of, shuffled_shards
 from shelfpulse.llm.storage import read_table
+from shelfpulse.llm.token_alignment import add_link_counts, align_tokens
+from shelfpulse.llm.toxicity import score_toxicity, train_toxicity
 from shelfpulse.session import work_folder
 
 SHARDS = 24
@@ -95,3 +98,25 @@ def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     the counts of all documents."""
     docs = read_table(spark, tables, "documents")
     return score_documents(docs, count_ngrams(docs))
+
+
+def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely every document is toxic and which of its sentences are, by
+    what the labels of four fifths of the documents teach."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    apart = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    labels = read_table(spark, tables, "labels").select("doc_id", "toxic")
+    model = train_toxicity(docs.filter(~apart).join(labels, "doc_id"))
+    return score_toxicity(docs, model).select(
+        "doc_id", apart.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "toxic_sentences")
+
+
+def aligned_tokens(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and of a piece model line up in
+    every document, from the tokenizer files in a folder (``TOKENIZER_DIR``
+    unless given)."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    aligned = align_tokens(read_table(spark, tables, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return add_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
