@@ -105,8 +105,7 @@ def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
     what the labels of four fifths of the documents teach."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     apart = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
-    labels = read_table(spark, tables, "labels").select("doc_id", "toxic")
-    model = train_toxicity(docs.filter(~apart).join(labels, "doc_id"))
+    model = train_toxicity(docs.filter(~apart), read_table(spark, tables, "labels"))
     return score_toxicity(docs, model).select(
         "doc_id", apart.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "toxic_sentences")
 

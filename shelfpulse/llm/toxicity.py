@@ -97,22 +97,25 @@ def _words_by_sentence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                  batch.column("toxic").slice(row, len(own))], ["words", "firsts", "toxic"])
 
 
-def train_toxicity(labelled: DataFrame, texts_per_label: int = 2000) -> ToxicityModel:
-    """Learn from ``labelled`` (``doc_id``, ``text``, ``toxic`` as 0 or 1).
+def train_toxicity(docs: DataFrame, labels: DataFrame, texts_per_label: int = 2000) -> ToxicityModel:
+    """Learn from the texts of ``docs`` (``doc_id``, ``text``) that ``labels``
+    (``doc_id``, ``toxic`` as 0 or 1) covers.
 
     The sample is bounded: of each label the ``texts_per_label`` documents
     with the smallest hashes of their ids.  Of equal texts only one is used,
     so that copies don't pass for evidence.  Rows without a label, an id or a
     text teach nothing.
     """
-    known = labelled.filter("toxic IS NOT NULL AND doc_id IS NOT NULL AND text <> ''").select(
-        F.col("toxic").cast("int").alias("toxic"), F.xxhash64("doc_id").alias("drawn"), F.xxhash64("text").alias("text_hash"), "doc_id")
-    single = stored(known.groupBy("toxic", "text_hash").agg(F.min(F.struct("drawn", "doc_id")).alias("one")).select("toxic", "one.*"), "toxicity-labels")
+    # Texts meet the labels as hashes; only those of the sample are read in full.
+    hashed = docs.filter("doc_id IS NOT NULL AND text <> ''").select("doc_id", F.xxhash64("text").alias("text_hash"))
+    known = hashed.join(labels.filter("toxic IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic")), "doc_id")
+    one = F.min(F.struct(F.xxhash64("doc_id").alias("drawn"), "doc_id"))
+    single = stored(known.groupBy("toxic", "text_hash").agg(one.alias("one")).select("toxic", "one.*"), "toxicity-labels")
     sample = single.limit(0)
     for label in (0, 1):
         sample = sample.union(single.filter(F.col("toxic") == label).orderBy("drawn", "doc_id").limit(texts_per_label))
-    texts = labelled.select("doc_id", "text").join(stored(sample.select("doc_id", "toxic"), "toxicity-sample"), "doc_id")
-    rows = sorted((bytes(r.words), bytes(r.firsts), r.toxic) for r in texts.select("text", "toxic").mapInArrow(
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample.select("doc_id", "toxic")), "doc_id").select("text", "toxic")
+    rows = sorted((bytes(r.words), bytes(r.firsts), r.toxic) for r in texts.mapInArrow(
         _words_by_sentence, "words binary, firsts binary, toxic int").collect())
     return train([np.frombuffer(w, np.uint64) for w, _, _ in rows], [np.frombuffer(f, np.int64) for _, f, _ in rows],
                  np.array([t == 1 for _, _, t in rows], bool))

@@ -35,7 +35,7 @@ def insulting(i: int) -> str:
 
 def test_toxic_sentences_are_located(spark):
     docs = spark.createDataFrame(rows_of_texts([insulting(i) for i in range(80)]), SCHEMA).withColumn("toxic", F.col("doc_id") % 2)
-    model = train_toxicity(docs.filter("doc_id < 60"))
+    model = train_toxicity(docs.filter("doc_id < 60"), docs)
     for r in score_toxicity(docs, model).filter("doc_id >= 60").collect():
         assert (r.score >= 0.5) == (r.toxic == 1) and 0 <= r.score <= 1
         assert len(r.toxic_sentences) == r.toxic
@@ -44,8 +44,9 @@ def test_toxic_sentences_are_located(spark):
 
 
 def test_toxicity_of_odd_rows(spark):
-    taught = train_toxicity(spark.createDataFrame(rows_of_texts([insulting(i) for i in range(40)]), SCHEMA).withColumn("toxic", F.col("doc_id") % 2))
-    untaught = train_toxicity(no_documents(spark).withColumn("toxic", F.lit(1)))
+    docs = spark.createDataFrame(rows_of_texts([insulting(i) for i in range(40)]), SCHEMA)
+    taught = train_toxicity(docs, docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic")))
+    untaught = train_toxicity(no_documents(spark), odd_documents(spark).select("doc_id", F.lit(1).alias("toxic")))
     odd = odd_documents(spark).withColumn("score", F.lit("own"))
     for model in (taught, untaught):
         rows = score_toxicity(odd, model).collect()
