@@ -25,7 +25,7 @@ from shelfpulse.llm.storage import stored
 
 # How byte-level vocabularies split texts before they merge bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SLICE_TEXTS = 256  # texts aligned at a time
+SLICE_TEXTS = 64  # texts aligned at a time
 BROADCAST_PAIRS = 1_000_000
 
 
@@ -103,7 +103,8 @@ def links_within(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np
     """The places of every two tokens that share bytes.  Two tokens share one
     stretch of bytes at most, so each stretch between neighbouring ends of
     either list is one link."""
-    ends = np.union1d(ends_a, ends_b)
+    ends = np.sort(np.concatenate([ends_a, ends_b]), kind="stable")
+    ends = ends[np.diff(ends, prepend=0) > 0]
     return np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
 
 
