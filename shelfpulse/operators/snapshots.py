@@ -62,12 +62,16 @@ def load_lines(payloads: DataFrame, lines: DataFrame) -> DataFrame:
             .withColumn("sitemap_uid", F.col("_uid")).drop("_uid"))
 
 
-def first_seen_from_keyed(keyed: DataFrame, spec: FeedSpec = DEFAULT_FEED) -> DataFrame:
+def without_loads(payloads: DataFrame, loads: DataFrame, keys: list[str]) -> DataFrame:
+    """Payloads that are not among ``loads``; null keys are equal to null."""
+    return payloads.join(loads, [payloads[k].eqNullSafe(loads[k]) for k in keys], "left_anti")
+
+
+def first_seen_in(listings: DataFrame, spec: FeedSpec = DEFAULT_FEED) -> DataFrame:
     """Per (sitemap, product), the URL of its earliest listing by
-    (scraped_at, scrape_job_id, line_no), from keyed lines of loads."""
+    (scraped_at, scrape_job_id, line_no), from the listings of loads."""
     order = F.struct("scraped_at", "scrape_job_id", "line_no")
-    listed = first_listings(keyed)
-    return (listed.groupBy("sitemap_uid", "product_key")
+    return (listings.groupBy("sitemap_uid", "product_key")
             .agg(F.min_by(F.col("fields")[spec.url_key], order).alias("product_url"),
                  F.min(order).alias("first_seen")))
 
@@ -75,7 +79,7 @@ def first_seen_from_keyed(keyed: DataFrame, spec: FeedSpec = DEFAULT_FEED) -> Da
 def first_seen_products(payloads: DataFrame, lines: DataFrame, spec: FeedSpec = DEFAULT_FEED) -> DataFrame:
     """Per (sitemap, product) over all loads, the URL of its earliest listing
     by (scraped_at, scrape_job_id, line_no)."""
-    return first_seen_from_keyed(keyed_lines(load_lines(payloads, lines), spec), spec)
+    return first_seen_in(first_listings(keyed_lines(load_lines(payloads, lines), spec)), spec)
 
 
 def register_products(products: DataFrame, first_seen: DataFrame) -> DataFrame:

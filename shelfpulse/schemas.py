@@ -111,6 +111,14 @@ RAW_ARCHIVE = T.StructType([
     T.StructField("raw_payload", T.StringType()),
 ])
 
+DIMENSION_CATALOG = T.StructType([
+    T.StructField("sitemap_uid", T.StringType()),
+    T.StructField("snapshot_date", T.DateType()),
+    T.StructField("dimension", T.StringType()),
+    T.StructField("listings", T.LongType()),
+    T.StructField("distinct_values", T.LongType()),
+])
+
 JOB_LEDGER = T.StructType([
     T.StructField("scrape_job_id", T.StringType()),
     T.StructField("sitemap_uid", T.StringType()),

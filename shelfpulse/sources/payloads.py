@@ -15,6 +15,8 @@ _UID_IN_PATH = r"sitemap_uid=([^/]+)/"
 # A payload is a file <job>.jsonl, or a folder of that name (also as <column>=<job>.jsonl) that Spark wrote.
 _JOB_IN_PATH = r"/(?:[^/=]+=)?([^/=]+)\.jsonl(?:/[^/]+)?$"
 
+_FOLDERS = "sitemap_uid string, snapshot_date date"
+
 
 def parse_payload_lines(lines: DataFrame) -> DataFrame:
     """Add ``trimmed``, ``status`` and ``fields`` to every line row.
@@ -56,15 +58,33 @@ def invalid_payload_lines(lines: DataFrame) -> DataFrame:
             .select("scrape_job_id", "line_no", "sitemap_uid", "line", F.col("status").alias("reason")))
 
 
-def read_landed_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """Read landed payload files into the line table's shape.
+def landed_files(spark: SparkSession, landing: str, days: tuple) -> DataFrame:
+    """``scrape_job_id`` of every payload with a file that is not empty under
+    the folder ``landing``, among snapshots from the first to the last of
+    ``days``.  Only names and sizes are read, never the files."""
+    files = (spark.read.schema("path string, modificationTime timestamp, length long, content binary, " + _FOLDERS)
+             .format("binaryFile").load(landing).where(F.col("snapshot_date").between(*map(F.lit, days))))
+    return files.select(F.regexp_extract("path", _JOB_IN_PATH, 1).alias("scrape_job_id")).distinct()
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark can read."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
+def read_landed_lines(spark: SparkSession, landing: str, days: tuple) -> DataFrame:
+    """Read the landed payload files under ``landing`` into the line table's
+    shape, for snapshots from the first to the last of ``days``; folders of
+    other dates are not opened.
 
     ``line_no`` is the 1-based position of the line in its file.  Files are
     split like any text source; each line's position is its block's offset
     (lines in earlier blocks of the file, from a small per-block count) plus
     its rank inside the block, so no file has to pass through one task.
     """
-    raw = (spark.read.option("lineSep", "\n").text(paths)
+    raw = (spark.read.schema("value string, " + _FOLDERS).option("lineSep", "\n").text(landing)
+           .where(F.col("snapshot_date").between(*map(F.lit, days)))
            .select(
                F.col("value").alias("line"),
                F.col("_metadata.file_path").alias("file_path"),

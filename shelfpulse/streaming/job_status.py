@@ -1,123 +1,86 @@
 """Streaming job status: apply status events to the job ledger as they
 arrive, in arrival (``event_id``) order, the way a live system sees them.
 
-Per job, ``applyInPandasWithState`` keeps the current status, remote id,
-finish time, error and the last applied event id.  Events at or below the
-last applied id are copies and are skipped, so a replayed or repeated event
-changes nothing.  Finished and failed jobs ignore every further event, so
-their state is dropped as soon as they end: only jobs in flight hold state.
-The output merge treats those statuses as final, which keeps a stray late
-event from resurrecting an ended job.
+The state between micro-batches is a table of the events of jobs in flight.
+Each micro-batch adds its own events, folds them with the same rules as the
+batch job, moves jobs that are finished or failed to the table of ended jobs,
+and writes what is left as the next state.  Events of ended jobs are dropped
+before that, so they change nothing and leave no state.  Every write goes to a
+folder of its micro-batch and reads only earlier ones, so a replayed batch
+ends with the same tables.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from shelfpulse.operators.jobs import fold_job_events
 from shelfpulse.schemas import JOB_EVENTS
+from shelfpulse.session import checkpoint_root
 from shelfpulse.sources.tables import read_if_written
 
 TERMINAL = ("finished", "failed")
-
-STATUS_SCHEMA = ("scrape_job_id string, status string, scraper_job_id bigint, "
-                 "finished_at timestamp, error_message string, last_event_id bigint")
-STATE_SCHEMA = ("status string, scraper_job_id bigint, finished_at timestamp, "
-                "error_message string, last_event_id bigint")
-
-
-def apply_event(state: dict, event: str, ts, scraper_job_id, message) -> dict:
-    """One transition of the job state machine; unknown pairs change
-    nothing."""
-    s = state["status"]
-    if s == "requested" and event == "started":
-        state.update(status="running", scraper_job_id=scraper_job_id)
-    elif s == "requested" and event == "start_failed":
-        state.update(status="failed", error_message=message)
-    elif s == "running" and event == "remote_finished":
-        state.update(status="ingesting")
-    elif s == "running" and event in ("remote_failed", "remote_stopped"):
-        state.update(status="failed", finished_at=ts)
-    elif s == "ingesting" and event == "ingest_ok":
-        state.update(status="finished", finished_at=ts)
-    elif s == "ingesting" and event == "ingest_failed":
-        state.update(status="failed", error_message=message)
-    return state
-
-
-def _none_if_na(v):
-    return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
-
-
-def make_state_function():
-    def update_job(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (job,) = key
-        if state.exists:
-            st, sid, fin, err, last = state.get
-            cur = {"status": st, "scraper_job_id": sid, "finished_at": fin, "error_message": err,
-                   "last_event_id": last}
-        else:
-            cur = {"status": "requested", "scraper_job_id": None, "finished_at": None,
-                   "error_message": None, "last_event_id": -1}
-        events = pd.concat(list(batches), ignore_index=True).sort_values("event_id", kind="stable")
-        for row in events.itertuples(index=False):
-            if row.event_id <= cur["last_event_id"]:
-                continue
-            apply_event(cur, row.event, _none_if_na(row.ts), _none_if_na(row.scraper_job_id),
-                        _none_if_na(row.message))
-            cur["last_event_id"] = int(row.event_id)
-        if cur["status"] in TERMINAL:
-            state.remove()
-        else:
-            state.update((cur["status"], cur["scraper_job_id"], cur["finished_at"], cur["error_message"],
-                          cur["last_event_id"]))
-        yield pd.DataFrame([{
-            "scrape_job_id": job, "status": cur["status"],
-            "scraper_job_id": cur["scraper_job_id"], "finished_at": cur["finished_at"],
-            "error_message": cur["error_message"], "last_event_id": cur["last_event_id"],
-        }])
-
-    return update_job
+BATCH = T.StructField("batch_id", T.LongType())
+ENDED = T.StructType([
+    T.StructField("scrape_job_id", T.StringType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("scraper_job_id", T.LongType()),
+    T.StructField("finished_at", T.TimestampType()),
+    T.StructField("error_message", T.StringType()),
+])
+
+
+def _written(spark: SparkSession, out_dir: str, name: str, schema: T.StructType, before: int | None) -> DataFrame:
+    """What micro-batches (those before one of them, if given) wrote."""
+    rows = read_if_written(spark, os.path.join(out_dir, name), T.StructType([*schema.fields, BATCH]))
+    return rows if before is None else rows.where(F.col("batch_id") < before)
+
+
+def _in_flight(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
+    """Events of the jobs in flight after the last micro-batch that left any.
+    Jobs that have ended since are still in it."""
+    events = _written(spark, out_dir, "in_flight", JOB_EVENTS, before)
+    last = events.agg(F.max("batch_id")).first()[0]
+    return events.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+
+
+def apply_events(batch: DataFrame, batch_id: int, jobs: DataFrame, out_dir: str) -> None:
+    """Apply one micro-batch of events to the tables under ``out_dir``."""
+    spark = batch.sparkSession
+    ended = _written(spark, out_dir, "ended", ENDED, batch_id)
+    events = (batch.join(jobs.select("scrape_job_id"), "scrape_job_id", "left_semi").select(*JOB_EVENTS.fieldNames())
+              .unionByName(_in_flight(spark, out_dir, batch_id)).dropDuplicates(["event_id"])
+              .join(ended.select("scrape_job_id"), "scrape_job_id", "left_anti").checkpoint(eager=True))
+    now_ended = (fold_job_events(events, F.struct("event_id")).where(F.col("status").isin(*TERMINAL))
+                 .select(*ENDED.fieldNames()).checkpoint(eager=True))
+    left = events.join(now_ended.select("scrape_job_id"), "scrape_job_id", "left_anti").select(*JOB_EVENTS.fieldNames())
+    for name, rows in (("in_flight", left), ("ended", now_ended)):
+        rows.write.mode("overwrite").parquet(os.path.join(out_dir, name, f"batch_id={batch_id}"))
 
 
 def start_job_status_stream(spark: SparkSession, events_dir: str, jobs: DataFrame, out_dir: str,
                             checkpoint_dir: str, files_per_batch: int = 1) -> StreamingQuery:
-    """Start the status stream over event files in ``events_dir``; each
-    micro-batch writes its updated job rows under ``out_dir/batch_id=<n>``
-    (overwritten on replay)."""
-    events = (spark.readStream.schema(JOB_EVENTS).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(events_dir))
-    known = events.join(jobs.select("scrape_job_id"), "scrape_job_id", "left_semi")
-    updates = known.groupBy("scrape_job_id").applyInPandasWithState(
-        make_state_function(), STATUS_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-
-    def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch_id={epoch_id}"))
-
-    return (updates.writeStream.foreachBatch(write_batch)
+    """Start the status stream over event files in ``events_dir``; it goes on
+    from ``checkpoint_dir`` and ``out_dir`` where an earlier run stopped."""
+    checkpoint_root(spark)
+    return (spark.readStream.schema(JOB_EVENTS).option("maxFilesPerTrigger", files_per_batch).parquet(events_dir)
+            .writeStream.foreachBatch(lambda batch, batch_id: apply_events(batch, batch_id, jobs, out_dir))
             .option("checkpointLocation", checkpoint_dir)
-            .outputMode("update")
             .trigger(availableNow=True)
             .start())
 
 
 def current_statuses(spark: SparkSession, out_dir: str, jobs: DataFrame) -> DataFrame:
-    """One row per ledger job from the stream's updates: the first final
-    status a job reached, else its latest update; jobs never updated are
-    ``requested``."""
-    ups = read_if_written(spark, out_dir, STATUS_SCHEMA + ", batch_id int")
-    terminal = F.col("status").isin(*TERMINAL)
-    # Of final statuses the earliest batch's: a copy of an older event may come later.
-    rank = Window.partitionBy("scrape_job_id").orderBy(
-        F.when(terminal, 0).otherwise(1), F.when(terminal, F.col("batch_id")), -F.col("last_event_id"))
-    best = (ups.withColumn("_r", F.row_number().over(rank)).where(F.col("_r") == 1)
-            .select("scrape_job_id", "status", "scraper_job_id", "finished_at", "error_message"))
-    return (jobs.select("scrape_job_id", "sitemap_uid").join(best, "scrape_job_id", "left")
+    """One row per ledger job from what the stream wrote: ended jobs as they
+    ended, jobs in flight by their events so far, the rest ``requested``."""
+    ended = _written(spark, out_dir, "ended", ENDED, None).drop("batch_id")
+    open_events = _in_flight(spark, out_dir).join(ended.select("scrape_job_id"), "scrape_job_id", "left_anti")
+    known = ended.unionByName(fold_job_events(open_events, F.struct("event_id")))
+    return (jobs.select("scrape_job_id", "sitemap_uid").join(known, "scrape_job_id", "left")
             .select("scrape_job_id", "sitemap_uid", F.coalesce("status", F.lit("requested")).alias("status"),
                     "scraper_job_id", "finished_at", "error_message"))
