@@ -148,7 +148,9 @@ def is_string_member(trimmed: Column, key: str) -> Column:
 
 def line_status(trimmed: Column, raw: Column, one: Column) -> Column:
     """``kept``, ``blank``, ``not_object`` or ``malformed``."""
-    any_value = F.try_parse_json(trimmed).isNotNull()
+    # Any JSON value can be read as the text of a member; null can't be told from an error.
+    as_member = F.from_json(F.concat(F.lit('{"v":'), trimmed, F.lit("}")), "v string", STRICT_JSON)["v"]
+    any_value = as_member.isNotNull() | (trimmed == "null")
     return (
         F.when(trimmed == "", F.lit("blank"))
         .when(raw.isNotNull() & one, F.lit("kept"))

@@ -32,18 +32,17 @@ def first_listings(keyed: DataFrame) -> DataFrame:
     """Keep the first kept line (smallest line_no) of each product in each
     payload.
 
-    ``row_number() = 1`` plans as a group limit, so each task keeps one row per
-    key before the shuffle; copies of a line tie and collapse here as well.
-    The kept-line condition sits above the window, where it cannot be pushed
-    into the scan together with a second copy of the parse.  A job belongs to
-    one source and day, so partitioning by them as well changes nothing but
-    lets source and date filters of a report reach below the window and cut
-    lines before they are parsed.  The lines are dealt by job and product, so
-    one very large payload is sorted by many tasks.
+    ``row_number() = 1`` plans as a group limit below the shuffle: each task
+    keeps one line per key, copies included, and one rejected line per job,
+    whose key is null.  The kept-line condition sits above the window, where it
+    cannot be pushed into the scan together with a second copy of the parse.  A
+    job belongs to one source and day, so partitioning by them as well changes
+    nothing but lets source and date filters of a report reach below the window
+    and cut lines before they are parsed.
     """
     scope = [c for c in ("sitemap_uid", "snapshot_date") if c in keyed.columns]
     w = Window.partitionBy(*scope, "scrape_job_id", "product_key").orderBy("line_no")
-    return (keyed.repartition("scrape_job_id", "product_key").withColumn("_rank", F.row_number().over(w))
+    return (keyed.withColumn("_rank", F.row_number().over(w))
             .where((F.col("_rank") == 1) & (F.col("status") == "kept")).drop("_rank"))
 
 

@@ -147,9 +147,10 @@ def resolve_dimensions(facts: DataFrame, names: list[str], keep: list[str] | Non
 def period_stock(enriched: DataFrame, group: list[str]) -> DataFrame:
     """Per group and snapshot: summed quantity and the unweighted mean price
     (nulls skipped; all-null gives null).  The mean is the exact decimal sum
-    over the count, so it does not depend on row order."""
+    over the count, so it does not depend on row order.  A sum that is too
+    large for a BIGINT is null and leaves the other groups alone."""
     return (enriched.groupBy(*group, "snapshot_date", "snapshot_time")
-            .agg(F.sum("quantity").alias("quantity"),
+            .agg(F.try_sum("quantity").alias("quantity"),
                  F.try_divide(F.sum("price").cast("double"), F.count("price")).alias("avg_price")))
 
 

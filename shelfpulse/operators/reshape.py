@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.dates import period_label
+from shelfpulse.functions.text import unicode_trim
 from shelfpulse.operators.ordering import with_position
 from shelfpulse.operators.totals import measures_of, row_totals, zero
 
@@ -76,6 +77,37 @@ def period_breakdown(long: DataFrame, rows: list[str], period: str = "snapshot_d
     return out.withColumn("has_data", F.greatest(*[F.col(m) != 0 for m in ms]) if len(ms) > 1 else F.col(ms[0]) != 0)
 
 
+def drill_down(long: DataFrame, group: dict, period: str = "snapshot_date") -> DataFrame:
+    """One group of the pivot at every period of the whole result, zeros where
+    it has no row, and a last row with its totals over all of them.
+
+    ``group`` maps dimension names to values, null included.  A group that
+    isn't in the pivot gives no rows.
+    """
+    ms = measures_of(long)
+    own = F.lit(True)
+    for name, value in group.items():
+        own = own & F.col(name).eqNullSafe(F.lit(value))
+    names = [F.lit(v).cast(long.schema[n].dataType).alias(n) for n, v in group.items()]
+    cells = long.groupBy(period).agg(F.bool_or(own).alias("_own"), *[
+        F.coalesce(F.max(F.when(own, zero(m))), F.lit(0)).cast(_type(m)).alias(m) for m in ms])
+    has_data = F.lit(False)
+    for m in ms:
+        has_data = has_data | (F.col(m) != 0)
+    rows = cells.select(*names, F.lit(False).alias("is_total"), period_label(F.col(period), period).alias("period"), *ms, has_data.alias("has_data"))
+    last = {"quantity": F.max_by("quantity", period), "avg_price": F.avg("avg_price")}
+    total = cells.agg(F.bool_or("_own").alias("_own"), *[last.get(m, F.sum(m)).cast(_type(m)).alias(m) for m in ms]).where("_own").select(
+        *names, F.lit(True).alias("is_total"), F.lit("Total").alias("period"), *ms, F.lit(None).cast("boolean").alias("has_data"))
+    # The total exists only if the group does.
+    return rows.join(total.select(F.lit(False).alias("is_total")), "is_total", "left_semi").select(*total.columns).unionByName(total)
+
+
+def source_label(name: Column, uid: Column) -> Column:
+    """``name - uid`` as sources are listed; the uid alone without a name."""
+    trimmed = unicode_trim(name)
+    return F.when(trimmed != "", F.concat(trimmed, F.lit(" - "), uid)).otherwise(uid)
+
+
 def pivot_wide(long: DataFrame, rows: list[str], period: str = "snapshot_date",
                axis: list | None = None) -> DataFrame:
     """Crosstab: one column per period and measure (``<label>|<measure>``,

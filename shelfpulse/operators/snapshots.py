@@ -122,34 +122,32 @@ def payload_quality_report(payloads: DataFrame, lines: DataFrame, spec: FeedSpec
     """Per landed payload: lines, blanks, rejected lines, duplicates, listings
     and listings without usable stock or price.
 
-    Lines are parsed once, then reduced to one small row per distinct line
-    (copies collapse map-side); the listing and line counts both read that
-    shuffle, and a hot payload is split across tasks by its line numbers.
+    Lines are parsed once and counted in one chain: per distinct line, per
+    product of a payload, per payload.  Each step aggregates in its tasks
+    before the shuffle, and a hot payload is split by its lines and products.
     """
     parsed = parse_payload_lines(lines)
     kept = F.col("status") == "kept"
     fields = F.col("fields")
-    slim = parsed.select(
+    per_line = parsed.select(
         *LINE_KEYS, "status",
         F.when(kept, product_key(fields, spec)).alias("product_key"),
         clean_quantity(fields[spec.quantity_key]).isNull().alias("no_quantity"),
-        clean_price(fields[spec.price_key]).isNull().alias("no_price"))
-    per_line = slim.groupBy(*LINE_KEYS).agg(
+        clean_price(fields[spec.price_key]).isNull().alias("no_price")).groupBy(*LINE_KEYS).agg(
         *[F.first(c).alias(c) for c in ("status", "product_key", "no_quantity", "no_price")])
-    listings = (per_line.where(kept).groupBy("scrape_job_id", "product_key")
-                .agg(F.min_by(F.struct("no_quantity", "no_price"), F.col("line_no")).alias("_f")))
-    listing_counts = listings.groupBy("scrape_job_id").agg(
-        F.count(F.lit(1)).alias("n_listings"),
-        F.count_if(F.col("_f.no_quantity")).alias("n_no_quantity"),
-        F.count_if(F.col("_f.no_price")).alias("n_no_price"))
-    line_counts = per_line.groupBy("scrape_job_id").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(F.col("status") == "blank").alias("n_blank"),
-        F.count_if(F.col("status").isin("malformed", "not_object")).alias("n_invalid"),
-        F.count_if(kept).alias("n_kept"))
-    out = (payloads.select("scrape_job_id", "sitemap_uid")
-           .join(line_counts, "scrape_job_id", "left")
-           .join(listing_counts, "scrape_job_id", "left"))
+    # Rejected lines share the null key of their payload.
+    per_product = per_line.groupBy("scrape_job_id", "product_key").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("status") == "blank").alias("blank"),
+        F.min_by(F.struct("no_quantity", "no_price"), F.col("line_no")).alias("_f"))
+    listed = F.col("product_key").isNotNull()
+    counts = per_product.groupBy("scrape_job_id").agg(
+        F.sum("lines").alias("n_lines"), F.sum("blank").alias("n_blank"),
+        F.sum(F.when(~listed, F.col("lines") - F.col("blank"))).alias("n_invalid"),
+        F.sum(F.when(listed, F.col("lines"))).alias("n_kept"),
+        F.count("product_key").alias("n_listings"),
+        F.count_if(listed & F.col("_f.no_quantity")).alias("n_no_quantity"),
+        F.count_if(listed & F.col("_f.no_price")).alias("n_no_price"))
+    out = payloads.select("scrape_job_id", "sitemap_uid").join(counts, "scrape_job_id", "left")
 
     def z(c):
         return F.coalesce(F.col(c), F.lit(0)).cast("bigint")

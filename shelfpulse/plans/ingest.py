@@ -299,10 +299,16 @@ def name_sitemaps(spark: SparkSession, root: str) -> DataFrame:
     return SN.name_sitemaps(t.sitemaps, SN.name_candidates(t.payloads, t.payload_lines))
 
 
-def register_products(spark: SparkSession, root: str) -> DataFrame:
+def register_products(spark: SparkSession, root: str, registry_dir: str | None = None) -> DataFrame:
+    """Append the products that are listed in any load and not registered yet
+    to the folder ``registry_dir``, and return the whole registry.  Rows that
+    are there are never written again."""
     t = Tables(spark, root)
-    seen = SN.first_seen_products(t.payloads, t.payload_lines)
-    return SN.register_products(t.products, seen.select("sitemap_uid", "product_key", "product_url"))
+    registry_dir = registry_dir or os.path.join(work_folder(spark, "registry"), "products")
+    known = t.products.unionByName(read_if_written(spark, registry_dir, PRODUCTS)).dropDuplicates(["sitemap_uid", "product_key"])
+    seen = SN.first_seen_products(t.payloads, t.payload_lines).select(*PRODUCTS.fieldNames())
+    _append_new(seen.join(known, ["sitemap_uid", "product_key"], "left_anti").select(*PRODUCTS.fieldNames()), registry_dir)
+    return t.products.unionByName(read_if_written(spark, registry_dir, PRODUCTS)).dropDuplicates(["sitemap_uid", "product_key"])
 
 
 def payload_quality_report(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfpulse.operators import changes
 from shelfpulse.operators import dimensions as dims
 from shelfpulse.operators import reshape, totals
 from shelfpulse.operators.ordering import sort_columns, with_position
@@ -192,6 +193,28 @@ def grand_totals(spark: SparkSession, root: str) -> DataFrame:
     return totals.grand_totals(totals.row_totals(run_pivot(spark, root), list(DEFAULT_ROWS)))
 
 
+def drill_down_group(spark: SparkSession, root: str, group: dict | None = None) -> DataFrame:
+    """One group of the flagship pivot opened up: its measures at every period
+    and its totals.  Without ``group`` it is the first in report order."""
+    rows = list(DEFAULT_ROWS)
+    long = settled(run_pivot(spark, root))
+    if group is None:
+        first = long.select(*rows).orderBy(*sort_columns(rows)).first()
+        group = first.asDict() if first else dict.fromkeys(rows)
+    return reshape.drill_down(long, group)
+
+
+def stock_change_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Why each product type's stock changed since its previous snapshot."""
+    return changes.stock_change_breakdown(Pipeline(spark, root).facts, ["sitemap_uid", "product_type"])
+
+
+def field_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """Fields that appeared, vanished or thinned out since the source's
+    previous snapshot."""
+    return changes.field_drift(Pipeline(spark, root).listings)
+
+
 def detail_totals(spark: SparkSession, root: str) -> DataFrame:
     rows = list(DEFAULT_ROWS)
     return totals.detail_totals(reshape.period_breakdown(settled(run_pivot(spark, root)), rows), rows)
@@ -210,6 +233,15 @@ def export_pivot_csv(spark: SparkSession, root: str, out_dir: str | None = None,
     return export_csv_lines(long, list(rows), list(measures), out_dir)
 
 
+def export_pivot_json_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The per-group objects of the JSON export, read back from its files."""
+    out_dir = os.path.join(work_folder(spark, "export-json"), "groups")
+    export_pivot_json(spark, root, out_dir)
+    cell = "struct<quantity: bigint, avg_price: double, quantity_sold: bigint, estimated_sales: double>"
+    schema = ", ".join(f"{r} string" for r in DEFAULT_ROWS) + f", values map<string, {cell}>, totals {cell}"
+    return spark.read.schema(schema).json(out_dir)
+
+
 def export_pivot_json(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The API's JSON shape: one object per group written to ``out_dir``,
     and the one-row summary (period list, additive column totals) returned."""

@@ -2,7 +2,7 @@
 -- the newest job with its status.
 WITH last AS (
     SELECT sitemap_uid, max(CAST(timezone('UTC', scraped_at) AS DATE)) AS last_snapshot_date
-    FROM payloads GROUP BY sitemap_uid
+    FROM payloads WHERE CAST(timezone('UTC', scraped_at) AS DATE) <= DATE '2025-01-05' GROUP BY sitemap_uid
 ),
 due AS ({{stale_sitemaps}}),
 newest AS (

@@ -127,6 +127,14 @@ JOB_LEDGER = T.StructType([
     T.StructField("created_at", T.TimestampType()),
 ])
 
+JOB_OUTCOMES = T.StructType([
+    T.StructField("scrape_job_id", T.StringType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("snapshot_date", T.DateType()),
+    T.StructField("row_count", T.LongType()),
+    T.StructField("error_message", T.StringType()),
+])
+
 SNAPSHOT_KEYS = ["sitemap_uid", "snapshot_date"]
 
 # The six fixed pivot dimensions stored as fact columns.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from shelfpulse.operators.pivot import period_stock
 from shelfpulse.operators.snapshots import candidates_from_parsed
 from shelfpulse.plans import ingest, reports
 from shelfpulse.schemas import PAYLOADS
@@ -16,7 +17,7 @@ def test_building_a_report_starts_no_job(spark):
     context = spark.sparkContext
     context.setJobGroup("building", "reports that are built but not run")
     try:
-        for build in (reports.pivot_report, ingest.normalize_facts, ingest.register_products):
+        for build in (reports.pivot_report, ingest.normalize_facts, ingest.name_sitemaps):
             build(spark, tables_dir("sf0.001"))
         assert not context.statusTracker().getJobIdsForGroup("building")
     finally:
@@ -40,3 +41,27 @@ def test_only_string_descriptions_name_a_source(spark):
     payloads = spark.createDataFrame([(f"p{i}", f"j{i}", "s", None, None) for i in range(3)], PAYLOADS)
     found = candidates_from_parsed(parse_payload_lines(table), payloads).collect()
     assert [(r.scrape_job_id, r.candidate) for r in found] == [("j2", "name")]
+
+
+def test_registry_only_grows(spark, tmp_path):
+    folder, registry = tables_dir("sf0.001"), str(tmp_path / "products")
+    first = ingest.register_products(spark, folder, registry).collect()
+    files = sorted(tmp_path.glob("products/*.parquet"))
+    again = ingest.register_products(spark, folder, registry).collect()
+    assert sorted(first) == sorted(again) and files == sorted(tmp_path.glob("products/*.parquet"))
+    given = spark.read.parquet(f"{folder}/products.parquet").distinct().count()
+    assert len(first) == given + spark.read.parquet(registry).count() > given
+
+
+def test_huge_stock_does_not_stop_a_pivot(spark):
+    # Made-up quantities whose sum no longer fits.
+    rows = [("a", 2**63 - 1, None), ("a", 2**63 - 1, None), ("b", 3, None)]
+    facts = spark.createDataFrame(rows, "g string, quantity long, price decimal(18,6)").selectExpr("*", "DATE '2024-01-07' AS snapshot_date", "TIMESTAMP '2024-01-07' AS snapshot_time")
+    assert {r.g: r.quantity for r in period_stock(facts, ["g"]).collect()} == {"a": None, "b": 3}
+
+
+def test_values_that_are_no_objects(spark):
+    lines = ['[{"a":1,"a":2}]', "5", '"x"', "null", "[]", '[1] [2]', "[1,]", "'x'", '{"a":1}', "1,2", "NaN", "1}"]
+    table = spark.createDataFrame([("j", i, "s", line) for i, line in enumerate(lines)], "scrape_job_id string, line_no bigint, sitemap_uid string, line string")
+    found = {r.line: r.status for r in parse_payload_lines(table).collect()}
+    assert [found[line] for line in lines] == ["not_object"] * 5 + ["malformed"] * 3 + ["kept"] + ["malformed"] * 3
