@@ -22,9 +22,10 @@ from shelfpulse.llm.tagger import KINDS, PAD, WINDOW, Tagger, decode, default_ta
 
 REACH = 24  # characters around a digit or @ that are tagged
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
+_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")  # never starts within a number, so long ones are read once
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+_REST_OF_DOMAIN = re.compile(r"[\w-]*(?:\.[\w-]+)*")
 _SIGNAL = re.compile(r"[0-9@]")
 _LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 
@@ -121,10 +122,20 @@ def plausible(kind: str, piece: str) -> bool:
     return 10 <= digits <= 15 and not re.search(r"[^0-9 ()./+-]", piece)
 
 
+def whole_address(text: str, start: int, end: int) -> tuple[int, int]:
+    """A tagged address up to where its name begins and its domain ends, which
+    may lie outside the tagged windows."""
+    while start and (text[start - 1].isalnum() or text[start - 1] in "._%+-"):
+        start -= 1
+    return start, _REST_OF_DOMAIN.match(text, end).end()
+
+
 def added_spans(text: str, base: list[Span], starts: list[int], tags: np.ndarray) -> list[Span]:
     """Plausible tagged spans that touch no span of the patterns."""
     added = []
     for start, end, kind in reconciled(len(text), starts, tags):
+        if kind == "email" and "@" in text[start:end]:
+            start, end = whole_address(text, start, end)
         piece = text[start:end]
         start, end = start + len(piece) - len(piece.lstrip(" .,;:")), end - len(piece) + len(piece.rstrip(" .,;:"))
         if start < end and plausible(kind, text[start:end]) and not any(s < end and start < e for s, e, _ in base):
