@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from shelfpulse.llm.storage import stored
 
 # Words that count (1) and words that are ignored (0).
-MASKS = ("110110011", "101001111")
+# Of 13 words, any two may differ; of 9 to 12, some pairs of changes hide a match.
+MASKS = ("110110011", "101001111", "011110101")
 OVERLAP_WORDS = 13   # words of a document that must align with a benchmark item
 SAME_PERCENT = 80    # share of them that must be equal
 
@@ -44,6 +45,18 @@ def seed_hashes(texts: DataFrame, *keys: str) -> DataFrame:
         *keys, (F.col("at") % places).alias("place"), "seed")
 
 
+def _run_hash(hashed: str, at: Column, size: int) -> Column:
+    return F.xxhash64(F.lit(-size), *[F.get(hashed, at + F.lit(k)) for k in range(size)])
+
+
+def phrase_hashes(texts: DataFrame, sizes: list[int], *keys: str) -> DataFrame:
+    """``keys``, ``place`` and ``seed`` for every run of each of ``sizes`` words."""
+    hashed = texts.select(*keys, F.transform("words", lambda w: F.xxhash64(w)).alias("hashed"))
+    runs = F.concat(*[F.when(F.size("hashed") >= n, F.transform(F.sequence(F.lit(0), F.size("hashed") - n), lambda i: F.struct(
+        i.alias("place"), _run_hash("hashed", i, n).alias("seed")))).otherwise(F.array()) for n in sizes])
+    return hashed.select(*keys, F.explode(runs).alias("run")).select(*keys, "run.*")
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a passage of a benchmark item.
 
@@ -51,16 +64,25 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``first_word`` (where the best stretch starts in the document),
     ``same_words`` and ``stretch_words``.  A stretch has ``OVERLAP_WORDS``
     aligned words, or all of a shorter item, and at least ``SAME_PERCENT`` of
-    them are equal.  Case and punctuation do not count.  Null and empty texts
-    and items shorter than a mask match nothing; rows that repeat an id are
-    reported once by their best stretch.
+    them are equal.  Case and punctuation do not count.  Items shorter than a
+    mask are found where a document has all their words in order.  Null and
+    empty texts match nothing; rows that repeat an id are reported once by
+    their best stretch.
     """
     items = stored(benchmark.select("item_id", words_of(F.col("text")).alias("words")), "benchmark-words")
     # Written out so that its real size decides how the join is done.
     seeds = stored(seed_hashes(items, "item_id").withColumnRenamed("place", "item_place"), "benchmark-seeds")
     texts = docs.select("doc_id", words_of(F.col("text")).alias("words"))
-    hits = stored(seed_hashes(texts, "doc_id").join(seeds, "seed")
-                  .select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).distinct(), "seed-hits")
+    met = seed_hashes(texts, "doc_id").join(seeds, "seed")
+    short = items.filter(F.size("words").between(1, len(MASKS[0]) - 1))
+    sizes = sorted(r.n for r in short.select(F.size("words").alias("n")).distinct().collect())
+    if sizes:
+        whole = F.coalesce(*[F.when(F.size("hashed") == n, _run_hash("hashed", F.lit(0), n)) for n in sizes])
+        phrases = stored(short.select("item_id", F.transform("words", lambda w: F.xxhash64(w)).alias("hashed")).select(
+            "item_id", F.lit(0).alias("item_place"), whole.alias("seed")), "benchmark-phrases")
+        met = met.select("doc_id", "item_id", "place", "item_place").union(
+            phrase_hashes(texts, sizes, "doc_id").join(phrases, "seed").select("doc_id", "item_id", "place", "item_place"))
+    hits = stored(met.select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).distinct(), "seed-hits")
     # One row per document before its text is fetched.
     wanted = stored(hits.groupBy("doc_id").agg(F.collect_set(F.struct("item_id", "shift")).alias("hits")), "hit-documents")
     aligned = (docs.select("doc_id", "text").join(wanted, "doc_id")

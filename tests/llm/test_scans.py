@@ -7,6 +7,7 @@ import math
 import random
 import re
 import textwrap
+import time
 from collections import Counter
 
 import numpy as np
@@ -154,6 +155,36 @@ def test_common_licences_with_and_without_titles(spark):
     assert {"MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0"} <= set(LICENCE_TEXTS)
 
 
+def test_benchmark_items_of_any_length(spark):
+    items = [" ".join(prose(900 + n, n).split()) for n in range(1, 14)]
+    texts = [f"{prose(950 + i, 20)}\n{item.upper()}! {prose(980 + i, 20)}" for i, item in enumerate(items)] + items + ["", prose(999, 40)]
+    docs, benchmark = spark.createDataFrame(rows_of_texts(texts), SCHEMA), spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    padded = lambda text: f" {' '.join(re.findall('[a-z]+', text.lower()))} "
+    expected = {(d, i) for d, text in enumerate(texts) for i, item in enumerate(items) if padded(item) in padded(text)}
+    assert {(r.doc_id, r.item_id) for r in find_contamination(docs, benchmark).collect()} == expected and len(expected) >= 26
+
+
+def test_any_two_changed_words_of_a_stretch(spark):
+    item = prose(700, 13).split()
+    pairs = [(a, b) for a in range(13) for b in range(a)]
+    texts = [" ".join("other" if k in pair else w for k, w in enumerate(item)) for pair in pairs]
+    benchmark = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    assert find_contamination(spark.createDataFrame(rows_of_texts(texts), SCHEMA), benchmark).count() == len(pairs)
+
+
+def test_long_names_and_numbers(spark):
+    # Made-up addresses that only the tagger finds, with a name longer than its reach.
+    address = "maximiliane.katharina.von.oberhuber.1 @ mail.example.com"
+    docs = spark.createDataFrame(rows_of_texts([f"Please write to {address} today."]), SCHEMA)
+    found = {r.doc_id: r.spans for r in find_personal_data(docs).collect()}
+    text = docs.first().text
+    assert [text[s.start:s.end] for s in found[0] if s.kind == "email"] == [address]
+    assert [s[:2] for s in pattern_spans("1.2.3.4.5.6.7.8")] == [(0, 7), (8, 15)]
+    started = time.process_time()
+    assert pattern_spans("7" * 1_000_000) == [] and pattern_spans(f"{'9' * 300}.1.2.3") == []
+    assert time.process_time() - started < 5
+
+
 def test_benchmark_passages(spark):
     rng = random.Random(3)
     items = [prose(100 + i, rng.randint(14, 60)) for i in range(20)] + [None, "", "two words"]
