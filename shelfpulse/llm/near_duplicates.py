@@ -36,6 +36,7 @@ REGISTERS = BANDS * ROWS
 BASE, RATE, LARGEST = 1.02, 20.0, 2**15 - 1
 # The standard error of the estimate at 0.8 is 0.02; estimates this far below the threshold are dropped.
 MARGIN = 0.15
+BROADCAST_NODES = 2_000_000  # ids that are sent to every task rather than have the texts come to them
 BLOCK_ELEMENTS = 2**15  # shingles that a block of nodes has on average
 
 _random = np.random.default_rng(20240114)
@@ -164,12 +165,20 @@ def _linked_in_blocks(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
     return linked
 
 
+def _sets_of(nodes: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """``node`` and ``elements``, the full set, for every node named.  The texts
+    stay where they are read while the ids are few enough to go to them."""
+    named = stored(nodes.distinct(), "named-nodes")
+    if named.count() <= BROADCAST_NODES:
+        named = F.broadcast(named)
+    texts = docs.join(named, F.col("doc_id") == F.col("node")).select("node", "text")
+    return texts.mapInArrow(_full_sets(size), "node long, elements array<long>")
+
+
 def _confirmed_in_blocks(members: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The links between nodes of different components in one band value.
     ``members`` has the nodes of each value, and its largest component."""
-    nodes = members.select("node").distinct()
-    sets = docs.join(nodes, docs["doc_id"] == nodes["node"]).select("node", "text").mapInArrow(
-        _full_sets(size), "node long, elements array<long>")
+    sets = _sets_of(members.select("node"), docs, size)
     blocks = members.groupBy("band").agg(F.ceil(F.sum("n_shingles") / BLOCK_ELEMENTS).alias("blocks"))
     dealt = stored(members.join(blocks, "band").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
                    .join(stored(sets, "member-sets"), "node"), "member-blocks")
@@ -186,9 +195,7 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, p
     sized = pairs.join(side("a"), "a").join(side("b"), "b").filter(
         F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent)
     likely = stored(sized.mapInArrow(_estimated(percent / 100 - MARGIN), "a long, b long"), "likely-pairs")
-    named = likely.select("a").union(likely.select("b")).distinct().toDF("node")
-    texts = docs.join(named, docs["doc_id"] == named["node"]).select("node", "text")
-    sets = stored(texts.mapInArrow(_full_sets(size), "node long, elements array<long>"), "pair-sets")
+    sets = stored(_sets_of(likely.select(F.col("a").alias("node")).union(likely.select("b")), docs, size), "pair-sets")
     joined = (likely.join(sets.select(F.col("node").alias("b"), F.col("elements").alias("b_set")), "b")
               .join(sets.select(F.col("node").alias("a"), F.col("elements").alias("a_set")), "a"))
     shared = F.size(F.array_intersect("a_set", "b_set"))
