@@ -1,6 +1,7 @@
-"""What changed between neighbouring snapshots: stock by product, and fields.
+"""What changed between neighbouring snapshots: stock by product, fields, and
+prices.
 
-Both compare each snapshot with the one before it that has rows of the same
+The first two compare each snapshot with the one before it that has rows of the same
 group.  Instead of a join of the two, each row is counted twice, once for its
 own snapshot and once as the past of the next one, so one grouping brings
 both sides together whatever their sizes.
@@ -81,3 +82,20 @@ def field_drift(listings: DataFrame) -> DataFrame:
     change = F.when(F.col("previous_filled") == 0, "appeared").when(F.col("filled") == 0, "vanished").otherwise("kept")
     return sided.where("field IS NOT NULL").join(every, SNAPSHOT_KEYS).select(
         *SNAPSHOT_KEYS, "field", "previous_date", "filled", "previous_filled", "listings", "previous_listings", change.alias("change"))
+
+
+def price_history(facts: DataFrame) -> DataFrame:
+    """One row per stretch of a product's snapshots at an unchanged price, in
+    cents, with the price of the stretch before it.
+
+    Facts without a price neither end nor lengthen a stretch.  The windows and
+    the grouping all follow the product, so the facts are shuffled once.
+    """
+    product = ["sitemap_uid", "product_key"]
+    in_order = Window.partitionBy(*product).orderBy("snapshot_date")
+    priced = facts.where("price IS NOT NULL").select(*product, "snapshot_date", F.round("price", 2).cast("decimal(18,2)").alias("price"))
+    priced = priced.withColumn("_before", F.lag("price").over(in_order))
+    starts = F.when(F.col("price").eqNullSafe(F.col("_before")), 0).otherwise(1)
+    return priced.withColumn("_stretch", F.sum(starts).over(in_order)).groupBy(*product, "_stretch").agg(
+        F.min("snapshot_date").alias("first_date"), F.max("snapshot_date").alias("last_date"), F.count(F.lit(1)).alias("snapshots"),
+        F.min("price").alias("price"), F.min_by("_before", "snapshot_date").alias("previous_price")).drop("_stretch")

@@ -101,10 +101,10 @@ def attribute_map(fields: Column, spec: FeedSpec = DEFAULT_FEED) -> Column:
     return F.map_from_entries(attribute_entries(fields, spec))
 
 
-def listing_facts(listings: DataFrame, spec: FeedSpec = DEFAULT_FEED) -> DataFrame:
+def listing_facts(listings: DataFrame, spec: FeedSpec = DEFAULT_FEED, keep: tuple = ()) -> DataFrame:
     """Fact rows of deduplicated listings that carry sitemap_uid and
-    snapshot_date: six fixed dimensions as written, cleaned numbers, and the
-    attribute map."""
+    snapshot_date: six fixed dimensions as written, cleaned numbers, the
+    attribute map, and the columns named in ``keep``."""
     f = F.col("fields")
     return listings.select(
         "sitemap_uid", "snapshot_date", "product_key",
@@ -112,6 +112,7 @@ def listing_facts(listings: DataFrame, spec: FeedSpec = DEFAULT_FEED) -> DataFra
         clean_quantity(f[spec.quantity_key]).alias("quantity"),
         clean_price(f[spec.price_key]).alias("price"),
         attribute_map(f, spec).alias("attributes"),
+        *keep,
     )
 
 

@@ -12,7 +12,7 @@ partial aggregation before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpulse.operators.pivot import MEASURE_ORDER
@@ -57,6 +57,22 @@ def row_totals(long: DataFrame, rows: list[str], period: str = "snapshot_date")
     return long.groupBy(*rows).agg(*[_grid_agg(m, period) for m in measures_of(long)])
 
 
+def monthly_totals(long: DataFrame, source: str, rows: list[str]) -> DataFrame:
+    """Grid row totals of each calendar month, next to the group's sales in
+    the month before (null without rows there), and the group's rank by units
+    sold among those of the same ``source`` column and month."""
+    group = [source, *rows]
+    months = row_totals(long.withColumn("_m", F.trunc("snapshot_date", "month")), [*group, "_m"])
+    before = F.lag(F.struct("_m", "quantity_sold", "estimated_sales")).over(Window.partitionBy(*group).orderBy("_m"))
+    months = months.withColumn("_b", before)
+    follows = F.add_months("_b._m", 1) == F.col("_m")
+    rank = F.rank().over(Window.partitionBy(source, "_m").orderBy(F.desc("quantity_sold")))
+    return months.select(
+        *group, F.date_format("_m", "yyyy-MM").alias("month"), *measures_of(months),
+        *[F.when(follows, F.col(f"_b.{m}")).alias(f"previous_{m}") for m in ("quantity_sold", "estimated_sales")],
+        rank.cast("long").alias("sales_rank"))
+
+
 def column_totals(long: DataFrame, period: str = "snapshot_date") -> DataFrame:
     """Grid per-period totals: mean price over the groups present, the other
     measures summed."""

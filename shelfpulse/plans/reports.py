@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from shelfpulse.operators import changes
 from shelfpulse.operators import dimensions as dims
-from shelfpulse.operators import reshape, totals
+from shelfpulse.operators import reshape, restated, totals
+from shelfpulse.operators.listings import listing_facts
 from shelfpulse.operators.ordering import sort_columns, with_position
 from shelfpulse.operators.pivot import (
     PivotRequest,
@@ -27,10 +28,12 @@ from shelfpulse.operators.pivot import (
     quantity_sold,
     resolve_dimensions,
 )
+from shelfpulse.operators.snapshots import winner_listings
 from shelfpulse.plans.pipeline import Pipeline
 from shelfpulse.schemas import MEASURES, SNAPSHOT_KEYS
 from shelfpulse.session import checkpoint_root, work_folder
 from shelfpulse.sources.sinks import export_csv_lines, write_json_objects
+from shelfpulse.sources.tables import Tables
 
 DEFAULT_SOURCE = "500000"
 DEFAULT_ROWS = ("manufacturer", "product_type")
@@ -215,6 +218,28 @@ def field_drift_report(spark: SparkSession, root: str) -> DataFrame:
     return changes.field_drift(Pipeline(spark, root).listings)
 
 
+def price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every product's prices, one row per stretch without a change."""
+    return changes.price_history(Pipeline(spark, root).facts)
+
+
+def monthly_sales_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each source's months by manufacturer, ranked by units sold, next to
+    the month before."""
+    long = run_pivot(spark, root, rows=("sitemap_uid", "manufacturer"), sitemap_uid=None)
+    return totals.monthly_totals(long, "sitemap_uid", ["manufacturer"])
+
+
+def restated_figures(spark: SparkSession, root: str) -> DataFrame:
+    """Stock and sales by product type that changed after they were first
+    reported, because payloads came late or a source was scraped again."""
+    t = Tables(spark, root)
+    spans = restated.load_spans(t.payloads)
+    facts = listing_facts(winner_listings(spans, t.payload_lines), keep=("scrape_job_id", "snapshot_time"))
+    stock = period_stock(facts, ["sitemap_uid", "product_type", "scrape_job_id"]).drop("snapshot_time")
+    return restated.restated_figures(settled(stock.join(spans, [*SNAPSHOT_KEYS, "scrape_job_id"])), ["sitemap_uid", "product_type"])
+
+
 def detail_totals(spark: SparkSession, root: str) -> DataFrame:
     rows = list(DEFAULT_ROWS)
     return totals.detail_totals(reshape.period_breakdown(settled(run_pivot(spark, root)), rows), rows)

@@ -76,6 +76,12 @@ def job_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
     return J.job_outcome_counts(reconcile_jobs(spark, root))
 
 
+def scrape_health_report(spark: SparkSession, root: str) -> DataFrame:
+    """Success, failures and stuck jobs of each source by month."""
+    t = Tables(spark, root)
+    return J.scrape_health(t.scrape_jobs, t.job_events)
+
+
 def source_freshness(spark: SparkSession, root: str, as_of=AS_OF, days: int = 7) -> DataFrame:
     t = Tables(spark, root)
     snaps = _snapshots(t)
@@ -112,12 +118,13 @@ def trigger_scrapes(spark: SparkSession, root: str, sitemaps_dir: str | None = N
                     ledger_dir: str | None = None) -> DataFrame:
     """Manual requests end to end: register or rename their sources, skip
     those already loaded that day, open a job for the rest.  Writes the
-    updated sources and appends the opened jobs to the ledger."""
+    updated sources to ``sitemaps_dir``, which must not exist yet, and appends
+    the opened jobs to the ledger."""
     t = Tables(spark, root)
     work = work_folder(spark, "trigger")
     sitemaps_dir = sitemaps_dir or os.path.join(work, "sitemaps")
     ledger_dir = ledger_dir or os.path.join(work, "scrape_jobs")
-    S.upsert_sitemaps(t.sitemaps, t.scrape_requests).write.mode("overwrite").parquet(sitemaps_dir)
+    S.upsert_sitemaps(t.sitemaps, t.scrape_requests).write.parquet(sitemaps_dir)
     decisions = S.skip_loaded_today(t.scrape_requests, t.payloads)
     ledger = _ledger_of(t.scrape_jobs).unionByName(_read_ledger(spark, ledger_dir))
     out = J.manual_request_jobs(decisions, ledger).checkpoint(eager=True)
