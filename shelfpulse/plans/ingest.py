@@ -250,10 +250,10 @@ def read_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 def invalid_payload_lines(spark: SparkSession, root: str, quarantine_dir: str | None = None) -> DataFrame:
     """Rejected lines with their reason, written to a quarantine folder
-    (partitioned by reason) and returned."""
+    (partitioned by reason), which must not exist yet, and returned."""
     bad = P.invalid_payload_lines(Tables(spark, root).payload_lines).checkpoint(eager=True)
     quarantine_dir = quarantine_dir or os.path.join(work_folder(spark, "quarantine"), "payload_lines")
-    bad.write.mode("overwrite").partitionBy("reason").parquet(quarantine_dir)
+    bad.write.partitionBy("reason").parquet(quarantine_dir)
     return bad
 
 

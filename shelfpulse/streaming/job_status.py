@@ -7,7 +7,7 @@ batch job, moves jobs that are finished or failed to the table of ended jobs,
 and writes what is left as the next state.  Events of ended jobs are dropped
 before that, so they change nothing and leave no state.  Every write goes to a
 folder of its micro-batch and reads only earlier ones, so a replayed batch
-ends with the same tables.
+adds the same rows again, and readers drop copies.
 """
 
 from __future__ import annotations
@@ -60,7 +60,7 @@ def apply_events(batch: DataFrame, batch_id: int, jobs: DataFrame, out_dir: str)
                  .select(*ENDED.fieldNames()).checkpoint(eager=True))
     left = events.join(now_ended.select("scrape_job_id"), "scrape_job_id", "left_anti").select(*JOB_EVENTS.fieldNames())
     for name, rows in (("in_flight", left), ("ended", now_ended)):
-        rows.write.mode("overwrite").parquet(os.path.join(out_dir, name, f"batch_id={batch_id}"))
+        rows.write.mode("append").parquet(os.path.join(out_dir, name, f"batch_id={batch_id}"))
 
 
 def start_job_status_stream(spark: SparkSession, events_dir: str, jobs: DataFrame, out_dir: str,
@@ -78,7 +78,7 @@ def start_job_status_stream(spark: SparkSession, events_dir: str, jobs: DataFram
 def current_statuses(spark: SparkSession, out_dir: str, jobs: DataFrame) -> DataFrame:
     """One row per ledger job from what the stream wrote: ended jobs as they
     ended, jobs in flight by their events so far, the rest ``requested``."""
-    ended = _written(spark, out_dir, "ended", ENDED, None).drop("batch_id")
+    ended = _written(spark, out_dir, "ended", ENDED, None).drop("batch_id").dropDuplicates(["scrape_job_id"])
     open_events = _in_flight(spark, out_dir).join(ended.select("scrape_job_id"), "scrape_job_id", "left_anti")
     known = ended.unionByName(fold_job_events(open_events, F.struct("event_id")))
     return (jobs.select("scrape_job_id", "sitemap_uid").join(known, "scrape_job_id", "left")
