@@ -16,7 +16,7 @@ from shelfpulse.plans import stored
 from shelfpulse.plans.ingest import SnapshotStore
 from shelfpulse.schemas import JOB_EVENTS, PAYLOAD_LINES, PAYLOADS, PRODUCTS, SCRAPE_JOBS, SITEMAPS
 from shelfpulse.streaming.ingest_stream import NOT_THERE, start_ingest_stream
-from shelfpulse.streaming.job_status import current_statuses, start_job_status_stream
+from shelfpulse.streaming.job_status import apply_events, current_statuses, start_job_status_stream
 from tests.conftest import rows_of
 
 
@@ -161,3 +161,11 @@ def test_events_after_the_end_leave_no_state(spark, tmp_path):
     assert {r.scrape_job_id for r in spark.read.parquet(f"{out}/in_flight/{last}").collect()} == {"j2"}
     assert run((7, "j2", at(3, 4), "ingest_ok", None, None)) == {"j1": "failed", "j2": "finished", "j3": "requested"}
     assert rows_of(current_statuses(spark, out, jobs), ["scrape_job_id", "scraper_job_id"]) == [("j1", 5), ("j2", 6), ("j3", None)]
+
+
+def test_replayed_events_change_no_status(spark, tmp_path):
+    jobs = spark.createDataFrame([(j, "a", "user", at(1)) for j in ("j1", "j2")], SCRAPE_JOBS)
+    events = spark.createDataFrame([(1, "j1", at(3, 1), "start_failed", None, "no"), (2, "j2", at(3, 1), "started", 6, None)], JOB_EVENTS)
+    for _ in range(2):
+        apply_events(events, 0, jobs, str(tmp_path))
+        assert rows_of(current_statuses(spark, str(tmp_path), jobs), ["scrape_job_id", "status"]) == [("j1", "failed"), ("j2", "running")]
