@@ -1,16 +1,14 @@
 """Stupid-backoff language-model scores by joins.
 
-The model knows words and pairs of neighbouring words.  Their counts over a
-corpus are tables partitioned by n-gram; the n-grams of the documents to be
-scored are exploded, joined with those tables and summed per document.
-
-Scores are logarithms, so backing off is a sum of two parts: every word
-counts with its own frequency, and a pair that the corpus knows adds what it
-knows better.  One join serves both parts, and pairs that the corpus does
-not know need no second one.
-
-A slice of texts sends each of its n-grams once, with the documents that hold
-it, so a very frequent n-gram is as many rows as there are slices.
+The model knows words and pairs of neighbouring words.  The n-grams of the
+corpus and of the documents to be scored are dealt by ranges of their hashes.
+Each range counts its n-grams over the whole corpus and joins the counts with
+the documents' n-grams; the counts go back to where the n-grams came from and
+are summed per document there.
+
+N-grams travel as sorted arrays, one for each slice of texts and range of
+hashes, not as a row each.  A slice sends each of its n-grams once, so a very
+frequent one is no more than one number for each slice.
 """
 
 from __future__ import annotations
@@ -20,90 +18,135 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.llm.storage import stored
-from shelfpulse.llm.words import text_slices, word_hashes
+from shelfpulse.llm.words import mix, text_slices, word_hashes
 
 BACKOFF = 0.4
 SLICE_BYTES = 8 << 20
-NO_WORD = 0  # stands before the word in the counts of single words
-
-
-def _sorted_ngrams(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of a slice of texts: the distinct n-grams (previous word and word),
-    where each one's texts start and the last one's end, and those texts."""
-    words, firsts = word_hashes(data, starts)
-    known, word = np.unique(words, return_inverse=True)
-    text = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
-    inside = np.flatnonzero(text[1:] == text[:-1])
-    keys = np.concatenate([word, (word[inside] + 1) * len(known) + word[inside + 1]])
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    at = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, int)
-    before, last = np.divmod(keys[at], max(len(known), 1))
-    named = np.append(np.uint64(NO_WORD), known).view(np.int64)
-    return named[before], named[last + 1], np.append(at, len(keys)), np.concatenate([text, text[inside + 1]])[order]
-
-
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, data, starts in text_slices(batch.column("text"), SLICE_BYTES):
-            before, word, at, _ = _sorted_ngrams(data, starts)
-            yield pa.RecordBatch.from_arrays([pa.array(before), pa.array(word), pa.array(np.diff(at))], ["before", "word", "n"])
-
-
-def _exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = batch.column("doc_id")
-        for row, data, starts in text_slices(batch.column("text"), SLICE_BYTES):
-            before, word, at, texts = _sorted_ngrams(data, starts)
-            held = pa.ListArray.from_arrays(pa.array(at, pa.int32()), ids.take(pa.array(texts + row)))
-            yield pa.RecordBatch.from_arrays([pa.array(before), pa.array(word), held], ["before", "word", "doc_ids"])
-
-
-def count_ngrams(corpus: DataFrame) -> DataFrame:
-    """``before``, ``word`` (hashes) and ``count`` over all texts of a corpus:
-    every word, with ``NO_WORD`` before it, and every pair of neighbouring
-    words."""
-    ngrams = corpus.select("text").mapInArrow(_counted, "before long, word long, n long")
-    return stored(ngrams.groupBy("before", "word").agg(F.sum("n").alias("count")), "ngram-counts")
+RANGE_WORDS = 1 << 20  # words of text that a range of hashes has on average
+_LEFT = np.uint64(0xD6E8FEB86659FD93)  # tells the first word of a pair from the second
 
 
-def _ngram() -> Column:
-    """One number for both hashes of an n-gram, which halves what is shuffled."""
-    return F.xxhash64("before", "word").alias("ngram")
+def _list(values: np.ndarray | pa.Array) -> pa.ListArray:
+    """A column of one row that holds all the values."""
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values))
 
 
-def _ngram_scores(counts: DataFrame, size: int) -> DataFrame:
-    """What each n-gram adds to the logarithm of a text's score: a word its
-    frequency, a pair its gain over backing off to its second word."""
-    single = counts.filter(F.col("before") == NO_WORD)
-    named = lambda c: single.select(F.col("word").alias(c), F.col("count").alias(f"{c}_count"))
-    frequency = lambda count: F.log(F.col(count) / size)
-    pairs = counts.filter(F.col("before") != NO_WORD).join(named("before"), "before").join(named("word"), "word")
-    gain = F.log(F.col("count") / F.col("before_count")) - log(BACKOFF) - frequency("word_count")
-    return stored(single.select(_ngram(), frequency("count").alias("value")).union(pairs.select(_ngram(), gain)), "ngram-scores")
+def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slices of texts: the distinct words, which of them each place has, and
+    where each text's words end."""
+    for batch in batches:
+        for row, data, starts in text_slices(batch.column("text"), SLICE_BYTES):
+            hashes, firsts = word_hashes(data, starts)
+            known, words = np.unique(hashes, return_inverse=True)
+            ids = batch.column("doc_id").slice(row, len(firsts) - 1)
+            yield pa.RecordBatch.from_arrays(
+                [_list(ids), _list(firsts[1:].astype(np.int32)), _list(known.view(np.int64)), _list(words.astype(np.int32)),
+                 pa.array([len(words)], pa.int64())], ["doc_ids", "ends", "known", "words", "n_words"])
 
 
-def score_documents(docs: DataFrame, counts: DataFrame) -> DataFrame:
+def _slices(docs: DataFrame, name: str) -> DataFrame:
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    cut = docs.select("doc_id", "text").mapInArrow(
+        _sliced, f"doc_ids array<{id_type}>, ends array<int>, known array<long>, words array<int>, n_words long")
+    return stored(cut.withColumn("slice", F.monotonically_increasing_id()), name)
+
+
+class _Slice:
+    """The n-grams of one row of slices."""
+
+    def __init__(self, rows: pa.RecordBatch | pa.Table, i: int) -> None:
+        values = lambda name: rows.column(name)[i].values.to_numpy(zero_copy_only=False)
+        self.words, known = values("words"), values("known").view(np.uint64)
+        self.text = np.repeat(np.arange(len(values("ends"))), np.diff(values("ends"), prepend=0))
+        self.paired = np.flatnonzero(self.text[1:] == self.text[:-1])  # places whose next word is in the same text
+        pairs = mix(known[self.words[self.paired]] * _LEFT + known[self.words[self.paired + 1]])
+        self.n_known = len(known)
+        # The sorted distinct n-grams, and which of them each known word and each pair is.
+        self.ngrams, self.which = np.unique(np.concatenate([known, pairs]), return_inverse=True)
+
+    def counts(self) -> np.ndarray:
+        seen = np.concatenate([np.bincount(self.words, minlength=self.n_known), np.ones(len(self.paired))])
+        return np.bincount(self.which, seen, len(self.ngrams)).astype(np.int32)
+
+    def word_scores(self, counts: np.ndarray, size: int) -> np.ndarray:
+        """The logarithm of each word's score, given the corpus counts of the n-grams."""
+        single, double = np.split(counts[self.which].astype(float), [self.n_known])
+        scores = np.log(np.maximum(single, 1) / size)[self.words]
+        before = single[self.words[self.paired]]
+        backed_off = scores[self.paired + 1] + log(BACKOFF)
+        scores[self.paired + 1] = np.where(double > 0, np.log(np.maximum(double, 1) / np.maximum(before, 1)), backed_off)
+        return scores
+
+
+def _dealt(ranges: int, counted: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    bounds = np.array([(i << 64) // ranges for i in range(ranges)], np.uint64)
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                part = _Slice(batch, i)
+                at = np.append(np.searchsorted(part.ngrams, bounds), len(part.ngrams))
+                filled = np.flatnonzero(np.diff(at))
+                offsets = pa.array(np.append(at[filled], len(part.ngrams)), pa.int32())
+                counts = part.counts() if counted else np.zeros(len(part.ngrams), np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(filled, pa.int64()), pa.array([batch.column("slice")[i].as_py()] * len(filled), pa.int64()),
+                     pa.ListArray.from_arrays(offsets, pa.array(part.ngrams.view(np.int64))),
+                     pa.ListArray.from_arrays(offsets, pa.array(counts))], ["range", "slice", "ngrams", "counts"])
+    return dealt
+
+
+def _counted(rows: pa.Table) -> pa.Table:
+    """Of one range of hashes: the corpus counts of each slice's n-grams, in their order."""
+    rows = rows.combine_chunks()
+    lists = rows.column("ngrams")
+    _, which = np.unique(np.concatenate([c.flatten().to_numpy() for c in lists.chunks]), return_inverse=True)
+    totals = np.bincount(which, np.concatenate([c.flatten().to_numpy() for c in rows.column("counts").chunks]))
+    ends = np.cumsum(np.concatenate([c.value_lengths().to_numpy() for c in lists.chunks]))
+    counts = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(totals[which].astype(np.int64)))
+    found = pa.table({"range": rows.column("range"), "slice": rows.column("slice"), "counts": counts})
+    return found.filter(found.column("slice").is_valid())
+
+
+def _summed(size: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def summed(slices: pa.Table, found: pa.Table) -> pa.Table:
+        part = _Slice(slices, 0)
+        lists = found.sort_by("range").column("counts")
+        counts = np.concatenate([np.zeros(0, np.int64), *(c.flatten().to_numpy() for c in lists.chunks)])
+        ids = slices.column("doc_ids")[0].values
+        return pa.table({"doc_id": ids, "n_words": pa.array(np.bincount(part.text, minlength=len(ids)), pa.int64()),
+                         "total": pa.array(np.bincount(part.text, part.word_scores(counts, size), len(ids)), pa.float64())})
+    return summed
+
+
+def score_documents(docs: DataFrame, corpus: DataFrame | None = None) -> DataFrame:
     """``doc_id``, ``n_words`` and ``score``: the mean logarithm of the
-    stupid-backoff score of a text's words, given the word before each.
+    stupid-backoff score of a text's words, given the word before each, under
+    the counts of all texts of ``corpus`` (the documents themselves unless given).
 
-    A pair that ``counts`` lacks is scored by its second word's frequency
+    A pair that the corpus lacks is scored by its second word's frequency
     times ``BACKOFF``; a word that it lacks counts as seen once.  Words are
     runs of characters other than ASCII white space, with A-Z read as a-z.
     Null, empty and blank texts have no words and a null score.  Rows that
     repeat an id are scored together.
     """
-    size = counts.filter(F.col("before") == NO_WORD).agg(F.sum("count")).first()[0] or 1
+    slices = _slices(docs, "text-slices")
+    learned = slices if corpus is None else _slices(corpus, "corpus-slices")
+    words = lambda table: table.agg(F.sum("n_words")).first()[0] or 0
+    size = words(learned)
+    ranges = (size + (0 if corpus is None else words(slices))) // RANGE_WORDS + 1
+    deal = lambda table, counted: table.select("slice", "ends", "known", "words").mapInArrow(
+        _dealt(ranges, counted), "range long, slice long, ngrams array<long>, counts array<int>")
+    ngrams = deal(slices, corpus is None)
+    if corpus is not None:
+        ngrams = ngrams.union(deal(learned, True).withColumn("slice", F.lit(None).cast("long")))
+    found = ngrams.groupBy("range").applyInArrow(_counted, "range long, slice long, counts array<long>")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    ngrams = docs.select("doc_id", "text").mapInArrow(_exploded, f"before long, word long, doc_ids array<{id_type}>")
-    keyed = ngrams.select(_ngram(), (F.col("before") == NO_WORD).alias("is_word"), "doc_ids")
-    value = F.when(F.col("is_word"), F.coalesce("value", F.lit(-log(size)))).otherwise(F.coalesce("value", F.lit(0.0)) + log(BACKOFF))
-    scored = keyed.join(_ngram_scores(counts, size), "ngram", "left").select(
-        F.explode("doc_ids").alias("id"), F.col("is_word").cast("long").alias("is_word"), value.alias("value"))
-    sums = scored.groupBy("id").agg(F.sum("is_word").alias("n_words"), F.sum("value").alias("total"))
-    return docs.select("doc_id").distinct().join(sums, F.col("doc_id").eqNullSafe(F.col("id")), "left").select(
-        "doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"), (F.col("total") / F.col("n_words")).alias("score"))
+    scored = slices.groupBy("slice").cogroup(found.groupBy("slice")).applyInArrow(
+        _summed(max(size, 1)), f"doc_id {id_type}, n_words long, total double")
+    return scored.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("total").alias("total")).select(
+        "doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("total") / F.col("n_words")).alias("score"))

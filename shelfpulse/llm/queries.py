@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfpulse.llm.decontamination import find_contamination
 from shelfpulse.llm.exact_dedup import deduplicate
 from shelfpulse.llm.language_id import identify_languages, train_languages
-from shelfpulse.llm.language_model import count_ngrams, score_documents
+from shelfpulse.llm.language_model import score_documents
 from shelfpulse.llm.licences import scan_licences
 from shelfpulse.llm.line_dedup import remove_repeated_lines
 from shelfpulse.llm.near_duplicates import near_duplicates
@@ -96,8 +96,7 @@ def personal_data(spark: SparkSession, tables: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     """How likely every document's words are, each after the one before it, under
     the counts of all documents."""
-    docs = read_table(spark, tables, "documents")
-    return score_documents(docs, count_ngrams(docs))
+    return score_documents(read_table(spark, tables, "documents"))
 
 
 def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -13,9 +13,10 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from shelfpulse.llm import language_model
 from shelfpulse.llm.decontamination import find_contamination
 from shelfpulse.llm.language_id import identify_languages, train_languages
-from shelfpulse.llm.language_model import BACKOFF, count_ngrams, score_documents
+from shelfpulse.llm.language_model import BACKOFF, score_documents
 from shelfpulse.llm.licences import LICENCE_TEXTS, LICENCE_TITLES, scan_licences
 from shelfpulse.llm.personal_data import REACH, find_personal_data, pattern_spans, window_starts
 from shelfpulse.llm.queries import document_languages, personal_data
@@ -227,7 +228,7 @@ def test_scores_match_brute_force(spark):
             return double[before, word] / single[before]
         return BACKOFF * frequency(word)
     table = lambda rows: spark.createDataFrame(rows_of_texts(rows), SCHEMA)
-    got = score_documents(table(texts), count_ngrams(table(corpus))).orderBy("doc_id").collect()
+    got = score_documents(table(texts), table(corpus)).orderBy("doc_id").collect()
     assert len(got) == len(texts)
     for text, r in zip(texts, got):
         own = words(text)
@@ -238,6 +239,20 @@ def test_scores_match_brute_force(spark):
 
 def test_scores_of_odd_rows(spark):
     docs = odd_documents(spark)
-    assert score_documents(docs, count_ngrams(docs)).count() == 11
-    assert score_documents(docs, count_ngrams(no_documents(spark))).count() == 11
-    assert score_documents(no_documents(spark), count_ngrams(docs)).count() == 0
+    assert score_documents(docs).count() == 11
+    assert score_documents(docs, no_documents(spark)).count() == 11
+    assert score_documents(no_documents(spark), docs).count() == 0
+
+
+def test_own_counts_equal_those_of_the_same_corpus(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "RANGE_WORDS", 300)
+    docs = spark.createDataFrame(rows_of_texts([prose(i % 7, 40) + " over and over" for i in range(90)]), SCHEMA)
+    rows = lambda df: {r.doc_id: (r.n_words, round(r.score, 9)) for r in df.collect()}
+    own = rows(score_documents(docs))
+    assert len(own) == 90 and own == rows(score_documents(docs, docs))
+    single = Counter(w for r in docs.collect() for w in r.text.split())
+    double = Counter(p for r in docs.collect() for p in zip(r.text.split(), r.text.split()[1:]))
+    for r in docs.collect():
+        words = r.text.split()
+        expected = math.log(single[words[0]] / sum(single.values())) + sum(math.log(double[p] / single[p[0]]) for p in zip(words, words[1:]))
+        assert own[r.doc_id] == (len(words), round(expected / len(words), 9))
