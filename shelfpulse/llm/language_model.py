@@ -30,6 +30,19 @@ RANGE_WORDS = 1 << 20  # words of text that a range of hashes has on average
 _LEFT = np.uint64(0xD6E8FEB86659FD93)  # tells the first word of a pair from the second
 
 
+def compressed(numbers: np.ndarray) -> bytes:
+    """Whole numbers of which most are small, in few bytes: first the lowest
+    byte of each, then the next ones."""
+    planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def expanded(data: bytes) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, size).T).view("<i8")[:, 0]
+
+
 def _list(values: np.ndarray | pa.Array) -> pa.ListArray:
     """A column of one row that holds all the values."""
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values))
@@ -44,14 +57,14 @@ def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known, words = np.unique(hashes, return_inverse=True)
             ids = batch.column("doc_id").slice(row, len(firsts) - 1)
             yield pa.RecordBatch.from_arrays(
-                [_list(ids), _list(firsts[1:].astype(np.int32)), _list(known.view(np.int64)), _list(words.astype(np.int32)),
+                [_list(ids), _list(firsts[1:].astype(np.int32)), _list(known.view(np.int64)), pa.array([compressed(words)], pa.binary()),
                  pa.array([len(words)], pa.int64())], ["doc_ids", "ends", "known", "words", "n_words"])
 
 
 def _slices(docs: DataFrame, name: str) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     cut = docs.select("doc_id", "text").mapInArrow(
-        _sliced, f"doc_ids array<{id_type}>, ends array<int>, known array<long>, words array<int>, n_words long")
+        _sliced, f"doc_ids array<{id_type}>, ends array<int>, known array<long>, words binary, n_words long")
     return stored(cut.withColumn("slice", F.monotonically_increasing_id()), name)
 
 
@@ -60,7 +73,7 @@ class _Slice:
 
     def __init__(self, rows: pa.RecordBatch | pa.Table, i: int) -> None:
         values = lambda name: rows.column(name)[i].values.to_numpy(zero_copy_only=False)
-        self.words, known = values("words"), values("known").view(np.uint64)
+        self.words, known = expanded(rows.column("words")[i].as_py()), values("known").view(np.uint64)
         self.text = np.repeat(np.arange(len(values("ends"))), np.diff(values("ends"), prepend=0))
         self.paired = np.flatnonzero(self.text[1:] == self.text[:-1])  # places whose next word is in the same text
         pairs = mix(known[self.words[self.paired]] * _LEFT + known[self.words[self.paired + 1]])
@@ -70,7 +83,7 @@ class _Slice:
 
     def counts(self) -> np.ndarray:
         seen = np.concatenate([np.bincount(self.words, minlength=self.n_known), np.ones(len(self.paired))])
-        return np.bincount(self.which, seen, len(self.ngrams)).astype(np.int32)
+        return np.bincount(self.which, seen, len(self.ngrams))
 
     def word_scores(self, counts: np.ndarray, size: int) -> np.ndarray:
         """The logarithm of each word's score, given the corpus counts of the n-grams."""
@@ -92,31 +105,28 @@ def _dealt(ranges: int, counted: bool) -> Callable[[Iterator[pa.RecordBatch]], I
                 at = np.append(np.searchsorted(part.ngrams, bounds), len(part.ngrams))
                 filled = np.flatnonzero(np.diff(at))
                 offsets = pa.array(np.append(at[filled], len(part.ngrams)), pa.int32())
-                counts = part.counts() if counted else np.zeros(len(part.ngrams), np.int32)
+                counts = part.counts() if counted else np.zeros(len(part.ngrams))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(filled, pa.int64()), pa.array([batch.column("slice")[i].as_py()] * len(filled), pa.int64()),
                      pa.ListArray.from_arrays(offsets, pa.array(part.ngrams.view(np.int64))),
-                     pa.ListArray.from_arrays(offsets, pa.array(counts))], ["range", "slice", "ngrams", "counts"])
+                     pa.array([compressed(counts[at[k]:at[k + 1]]) for k in filled], pa.binary())], ["range", "slice", "ngrams", "counts"])
     return dealt
 
 
 def _counted(rows: pa.Table) -> pa.Table:
     """Of one range of hashes: the corpus counts of each slice's n-grams, in their order."""
-    rows = rows.combine_chunks()
-    lists = rows.column("ngrams")
-    _, which = np.unique(np.concatenate([c.flatten().to_numpy() for c in lists.chunks]), return_inverse=True)
-    totals = np.bincount(which, np.concatenate([c.flatten().to_numpy() for c in rows.column("counts").chunks]))
-    ends = np.cumsum(np.concatenate([c.value_lengths().to_numpy() for c in lists.chunks]))
-    counts = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(totals[which].astype(np.int64)))
-    found = pa.table({"range": rows.column("range"), "slice": rows.column("slice"), "counts": counts})
-    return found.filter(found.column("slice").is_valid())
+    ngrams = [cell.values.to_numpy() for cell in rows.column("ngrams")]
+    _, which = np.unique(np.concatenate(ngrams), return_inverse=True)
+    totals = np.bincount(which, np.concatenate([expanded(c) for c in rows.column("counts").to_pylist()]))
+    counts = np.split(totals[which], np.cumsum([len(n) for n in ngrams])[:-1])
+    asked = [i for i, s in enumerate(rows.column("slice").to_pylist()) if s is not None]
+    return rows.select(["range", "slice"]).take(asked).append_column("counts", pa.array([compressed(counts[i]) for i in asked], pa.binary()))
 
 
 def _summed(size: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def summed(slices: pa.Table, found: pa.Table) -> pa.Table:
         part = _Slice(slices, 0)
-        lists = found.sort_by("range").column("counts")
-        counts = np.concatenate([np.zeros(0, np.int64), *(c.flatten().to_numpy() for c in lists.chunks)])
+        counts = np.concatenate([np.zeros(0, np.int64), *map(expanded, found.sort_by("range").column("counts").to_pylist())])
         ids = slices.column("doc_ids")[0].values
         return pa.table({"doc_id": ids, "n_words": pa.array(np.bincount(part.text, minlength=len(ids)), pa.int64()),
                          "total": pa.array(np.bincount(part.text, part.word_scores(counts, size), len(ids)), pa.float64())})
@@ -140,11 +150,11 @@ def score_documents(docs: DataFrame, corpus: DataFrame | None = None) -> DataFra
     size = words(learned)
     ranges = (size + (0 if corpus is None else words(slices))) // RANGE_WORDS + 1
     deal = lambda table, counted: table.select("slice", "ends", "known", "words").mapInArrow(
-        _dealt(ranges, counted), "range long, slice long, ngrams array<long>, counts array<int>")
+        _dealt(ranges, counted), "range long, slice long, ngrams array<long>, counts binary")
     ngrams = deal(slices, corpus is None)
     if corpus is not None:
         ngrams = ngrams.union(deal(learned, True).withColumn("slice", F.lit(None).cast("long")))
-    found = ngrams.groupBy("range").applyInArrow(_counted, "range long, slice long, counts array<long>")
+    found = ngrams.groupBy("range").applyInArrow(_counted, "range long, slice long, counts binary")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     scored = slices.groupBy("slice").cogroup(found.groupBy("slice")).applyInArrow(
         _summed(max(size, 1)), f"doc_id {id_type}, n_words long, total double")
