@@ -43,6 +43,15 @@ def expanded(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(8, size).T).view("<i8")[:, 0]
 
 
+def compressed_hashes(hashes: np.ndarray) -> bytes:
+    """Sorted hashes as the gaps between them, which are smaller numbers."""
+    return compressed(np.diff(hashes, prepend=np.uint64(0)))
+
+
+def expanded_hashes(data: bytes) -> np.ndarray:
+    return np.cumsum(expanded(data).view(np.uint64), dtype=np.uint64)
+
+
 def _list(values: np.ndarray | pa.Array) -> pa.ListArray:
     """A column of one row that holds all the values."""
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values))
@@ -57,14 +66,14 @@ def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known, words = np.unique(hashes, return_inverse=True)
             ids = batch.column("doc_id").slice(row, len(firsts) - 1)
             yield pa.RecordBatch.from_arrays(
-                [_list(ids), _list(firsts[1:].astype(np.int32)), _list(known.view(np.int64)), pa.array([compressed(words)], pa.binary()),
+                [_list(ids), _list(firsts[1:].astype(np.int32)), pa.array([compressed_hashes(known)], pa.binary()), pa.array([compressed(words)], pa.binary()),
                  pa.array([len(words)], pa.int64())], ["doc_ids", "ends", "known", "words", "n_words"])
 
 
 def _slices(docs: DataFrame, name: str) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     cut = docs.select("doc_id", "text").mapInArrow(
-        _sliced, f"doc_ids array<{id_type}>, ends array<int>, known array<long>, words binary, n_words long")
+        _sliced, f"doc_ids array<{id_type}>, ends array<int>, known binary, words binary, n_words long")
     return stored(cut.withColumn("slice", F.monotonically_increasing_id()), name)
 
 
@@ -72,9 +81,9 @@ class _Slice:
     """The n-grams of one row of slices."""
 
     def __init__(self, rows: pa.RecordBatch | pa.Table, i: int) -> None:
-        values = lambda name: rows.column(name)[i].values.to_numpy(zero_copy_only=False)
-        self.words, known = expanded(rows.column("words")[i].as_py()), values("known").view(np.uint64)
-        self.text = np.repeat(np.arange(len(values("ends"))), np.diff(values("ends"), prepend=0))
+        self.words, known = expanded(rows.column("words")[i].as_py()), expanded_hashes(rows.column("known")[i].as_py())
+        ends = rows.column("ends")[i].values.to_numpy()
+        self.text = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
         self.paired = np.flatnonzero(self.text[1:] == self.text[:-1])  # places whose next word is in the same text
         pairs = mix(known[self.words[self.paired]] * _LEFT + known[self.words[self.paired + 1]])
         self.n_known = len(known)
@@ -104,23 +113,22 @@ def _dealt(ranges: int, counted: bool) -> Callable[[Iterator[pa.RecordBatch]], I
                 part = _Slice(batch, i)
                 at = np.append(np.searchsorted(part.ngrams, bounds), len(part.ngrams))
                 filled = np.flatnonzero(np.diff(at))
-                offsets = pa.array(np.append(at[filled], len(part.ngrams)), pa.int32())
                 counts = part.counts() if counted else np.zeros(len(part.ngrams))
+                cells = lambda encode, values: pa.array([encode(values[at[k]:at[k + 1]]) for k in filled], pa.binary())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(filled, pa.int64()), pa.array([batch.column("slice")[i].as_py()] * len(filled), pa.int64()),
-                     pa.ListArray.from_arrays(offsets, pa.array(part.ngrams.view(np.int64))),
-                     pa.array([compressed(counts[at[k]:at[k + 1]]) for k in filled], pa.binary())], ["range", "slice", "ngrams", "counts"])
+                     cells(compressed_hashes, part.ngrams), cells(compressed, counts)], ["range", "slice", "ngrams", "counts"])
     return dealt
 
 
 def _counted(rows: pa.Table) -> pa.Table:
     """Of one range of hashes: the corpus counts of each slice's n-grams, in their order."""
-    ngrams = [cell.values.to_numpy() for cell in rows.column("ngrams")]
+    ngrams = [expanded_hashes(n) for n in rows.column("ngrams").to_pylist()]
     _, which = np.unique(np.concatenate(ngrams), return_inverse=True)
     totals = np.bincount(which, np.concatenate([expanded(c) for c in rows.column("counts").to_pylist()]))
     counts = np.split(totals[which], np.cumsum([len(n) for n in ngrams])[:-1])
     asked = [i for i, s in enumerate(rows.column("slice").to_pylist()) if s is not None]
-    return rows.select(["range", "slice"]).take(asked).append_column("counts", pa.array([compressed(counts[i]) for i in asked], pa.binary()))
+    return rows.select(["range", "slice"]).take(pa.array(asked, pa.int64())).append_column("counts", pa.array([compressed(counts[i]) for i in asked], pa.binary()))
 
 
 def _summed(size: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
@@ -150,7 +158,7 @@ def score_documents(docs: DataFrame, corpus: DataFrame | None = None) -> DataFra
     size = words(learned)
     ranges = (size + (0 if corpus is None else words(slices))) // RANGE_WORDS + 1
     deal = lambda table, counted: table.select("slice", "ends", "known", "words").mapInArrow(
-        _dealt(ranges, counted), "range long, slice long, ngrams array<long>, counts binary")
+        _dealt(ranges, counted), "range long, slice long, ngrams binary, counts binary")
     ngrams = deal(slices, corpus is None)
     if corpus is not None:
         ngrams = ngrams.union(deal(learned, True).withColumn("slice", F.lit(None).cast("long")))
