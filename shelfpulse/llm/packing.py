@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfpulse.llm.storage import stored
+
 CAPACITY = 2048
 GROUP_PIECES = 20_000
 
@@ -113,10 +115,10 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, tokens: Column | N
                         (cluster if cluster is not None else F.xxhash64("text")).alias("cluster"),
                         (tokens if tokens is not None else word_count(F.col("text"))).cast("long").alias("length"))
     last = F.greatest(F.ceil(F.col("length") / capacity) - 1, F.lit(0)).cast("long")
-    pieces = sized.select("doc_id", "source", "cluster", "length", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("piece")).select(
+    pieces = stored(sized.select("doc_id", "source", "cluster", "length", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("piece")).select(
         "doc_id", "source", "cluster", (F.col("piece") * capacity).alias("first_token"),
-        F.least(F.col("length") - F.col("piece") * capacity, F.lit(capacity)).alias("n_tokens"))
-    groups = docs.count() // GROUP_PIECES + 1
+        F.least(F.col("length") - F.col("piece") * capacity, F.lit(capacity)).alias("n_tokens")), "pieces")
+    groups = pieces.count() // GROUP_PIECES + 1
     dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "first_token", "cluster"), F.lit(groups)))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return dealt.groupBy("group").applyInArrow(

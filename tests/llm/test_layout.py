@@ -8,6 +8,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from shelfpulse.llm import packing
 from shelfpulse.llm.packing import OpenBins, pack_documents
 from shelfpulse.llm.queries import document_shards
 from shelfpulse.llm.sharding import shuffled_shards, write_shards
@@ -77,6 +78,14 @@ def test_packing(spark):
     check_packing(docs, pack_documents(docs, capacity=128), 128)
 
 
+def test_long_texts_are_dealt_over_groups(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 50)
+    docs = spark.createDataFrame(rows_of_texts([prose(i, 2_000) for i in range(4)]), SCHEMA)
+    packed = pack_documents(docs, capacity=10)
+    sizes = [r["count"] for r in packed.groupBy("group").count().collect()]
+    assert sum(sizes) == 800 and max(sizes) < 100
+
+
 def test_packing_of_odd_rows(spark):
     docs = odd_documents(spark)
     assert pack_documents(docs).filter("bin IS NULL").select("doc_id").count() == 4
