@@ -138,7 +138,7 @@ def train_languages(labelled: DataFrame, texts_per_language: int = 400, windows_
     share = stored(known.groupBy("lang").count().select(
         "lang", (F.lit(texts_per_language) / F.col("count")).alias("share"),
         F.ceil(windows_per_language / F.least(F.lit(texts_per_language), "count")).cast("int").alias("wanted")), "language-shares")
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("share") * 1_000_000
+    drawn = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) < F.col("share") * 2.0**53
     pieces = known.join(share, "lang").filter(drawn).select("text", "lang", "wanted").mapInArrow(_sampled, "piece binary, lang string")
     rows = sorted((r.lang, bytes(r.piece)) for r in pieces.collect())
     windows = np.frombuffer(b"".join(piece for _, piece in rows), np.uint8).reshape(-1, WINDOW)
