@@ -12,7 +12,7 @@ import pytest
 from shelfpulse.operators import reshape, totals
 from shelfpulse.operators.pivot import PivotRequest, pivot_long
 from shelfpulse.schemas import FACTS
-from shelfpulse.sources.sinks import csv_lines
+from shelfpulse.sources.sinks import csv_lines, export_csv_lines
 
 D = [dt.date(2024, 1, 21), dt.date(2024, 1, 28), dt.date(2024, 2, 4), dt.date(2024, 2, 11)]
 HISTORY = [
@@ -131,6 +131,13 @@ def test_csv_report(tables):
     ]
 
 
+def test_written_csv_report_is_in_order(tables, tmp_path):
+    long = long_of(tables, month="2024-02", measures=("quantity_sold", "avg_price"))
+    lines = export_csv_lines(long, ROWS, ["quantity_sold", "avg_price"], str(tmp_path / "report"))
+    written = "".join(p.read_text() for p in sorted((tmp_path / "report").glob("part-*"))).splitlines()
+    assert len(written) == 6 and written == [r["line"] for r in lines.orderBy("line_no").collect()]
+
+
 def test_format_report_rounds_half_up(spark):
     df = spark.createDataFrame([("x", dt.date(2024, 1, 7), 1234, 1.005, 0, None)],
                                "manufacturer string, snapshot_date date, quantity bigint, avg_price double, "
