@@ -143,6 +143,11 @@ def test_catalogue_gives_the_dimensions_of_the_facts(shop):
     assert counts["2024-03-03", "colour"] == (2, 2) and counts["2024-03-03", "series"] == (0, 0) and counts["2024-03-10", "rows"] == (1, 1)
 
 
+def test_catalogue_makes_no_folder_for_each_snapshot(shop):
+    """Its few rows a snapshot cost less than a file of their own."""
+    assert {entry for entry in os.listdir(shop.path("dimension_catalog")) if os.path.isdir(shop.path(f"dimension_catalog/{entry}"))} == set()
+
+
 def test_events_after_the_end_leave_no_state(spark, tmp_path):
     jobs = spark.createDataFrame([(j, "a", "user", at(1)) for j in ("j1", "j2", "j3")], SCRAPE_JOBS)
     out, events = str(tmp_path / "status"), str(tmp_path / "events")
