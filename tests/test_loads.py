@@ -43,6 +43,19 @@ def test_only_string_descriptions_name_a_source(spark):
     assert [(r.scrape_job_id, r.candidate) for r in found] == [("j2", "name")]
 
 
+def test_names_that_look_like_other_values(spark):
+    # Made-up descriptions: texts that read like numbers, booleans or nested values, and such values themselves.
+    values = ['"5"', '"-"', '" true"', '"true"', '"[x]"', '"{"', "5", "-1e3", "true", "false", '["x"]', '{"a":1}', "null"]
+    table = spark.createDataFrame([("j", i, "s", f'{{"description":{v}}}') for i, v in enumerate(values)],
+                                  "scrape_job_id string, line_no bigint, sitemap_uid string, line string").selectExpr("concat('j', line_no) AS scrape_job_id", "line_no", "sitemap_uid", "line")
+    payloads = spark.createDataFrame([(f"p{i}", f"j{i}", "s", None, None) for i in range(len(values))], PAYLOADS)
+    named = candidates_from_parsed(parse_payload_lines(table), payloads)
+    assert {r.scrape_job_id: r.candidate for r in named.collect()} == {"j0": "5", "j1": "-", "j2": "true", "j3": "true", "j4": "[x]", "j5": "{"}
+    # The rows that are sorted for the minimum carry no parsed fields.
+    sorts = [line for line in named._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Aggregate" in line]
+    assert sorts and not any("fields" in line or "trimmed" in line for line in sorts)
+
+
 def test_registry_only_grows(spark, tmp_path):
     folder, registry = tables_dir("sf0.001"), str(tmp_path / "products")
     first = ingest.register_products(spark, folder, registry).collect()
