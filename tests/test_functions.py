@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.jsonl import identity_json, parse_line, product_key
+from shelfpulse.functions.jsonl import identity_json, parse_line, product_key, with_parsed_columns
 from shelfpulse.functions.numbers import clean_price, clean_quantity
 from shelfpulse.functions.text import attribute_key, unicode_trim
 from tests import naive as ref
@@ -161,3 +161,14 @@ def test_rows_number_and_text_hash_alike(spark):
 def test_parse_long_lines(spark, text):
     df = spark.createDataFrame([(text,)], "line string")
     assert df.select(parse_line("line")["status"]).first()[0] == ref.parse(text)[0]
+
+
+def test_staged_parse_equals_single_expression(spark):
+    # Lines made up for the test, most of them just inside or outside what the short path for plain objects takes.
+    lines = ['{"a":"1","b":null,"c":true,"d":false}', '{ "a" : "1" ,\t"b":"" }', '{}', '{ }', '{"a":"1","a":"2"}', '{"a":"1","a":null}',
+             '{"a":"x",}', '{,"a":"x"}', '{"a":nullx}', '{"a":"1" "b":"2"}', '{"a":"1"}{"b":"2"}', '{"a":"1"} x', '{"a"\x0b:"1"}',
+             '{"a":"\t"}', '{"a":"\\q"}', '{"a":"\\ud83d\\ude00 \\u001F"}', '{"a":"1","b":2.50}', '{"a":"1","b":{"c":[1,"x"]}}', '["a"]', '"a"', ""]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    staged = {r.line: (r.trimmed, r.status, r.fields) for r in with_parsed_columns(df).collect()}
+    single = {r.line: tuple(r.p) for r in df.select("line", parse_line("line").alias("p")).collect()}
+    assert staged == single
