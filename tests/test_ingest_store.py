@@ -16,7 +16,7 @@ from shelfpulse.plans import ingest as I
 from shelfpulse.plans.ingest import SnapshotStore
 from shelfpulse.schemas import PAYLOADS
 from shelfpulse.sources.tables import Tables, table_path
-from shelfpulse.streaming.ingest_stream import read_quality_reports, start_ingest_stream, start_quality_stream
+from shelfpulse.streaming.ingest_stream import landed_payloads, read_quality_reports, start_ingest_stream, start_quality_stream
 from shelfpulse.streaming.job_status import current_statuses, start_job_status_stream
 from tests import naive as ref
 from tests.conftest import dict_rows, read_rows, rows_of, tables_dir
@@ -196,3 +196,16 @@ def test_stream_job_status_applies_arrival_order(spark, tmp_path):
     got = current_statuses(spark, out, jobs)
     expected = expected_statuses(folder, lambda e: e["event_id"])
     assert rows_of(got, STATUS_COLS) == dict_rows(expected, STATUS_COLS)
+
+
+def test_micro_batch_reads_its_own_payloads_only(spark, tmp_path):
+    # Made-up payload files for the test: two of one source and day, one of them in the micro-batch.
+    folder = tmp_path / "landing" / "sitemap_uid=s1" / "snapshot_date=2024-03-03"
+    folder.mkdir(parents=True)
+    for job in ("j1", "j2"):
+        (folder / f"{job}.jsonl").write_text(f'{{"manufacturer":"{job}"}}\n')
+    at = dt.datetime(2024, 3, 3, 2, tzinfo=dt.timezone.utc)
+    path = "landing/sitemap_uid=s1/snapshot_date=2024-03-03/j1.jsonl"
+    present, missing, lines = landed_payloads(spark.createDataFrame([(path, "j1", "s1", at, at)], PAYLOADS), str(tmp_path))
+    assert (present.count(), missing.count()) == (1, 0)
+    assert [tuple(r) for r in lines.collect()] == [("j1", 1, "s1", '{"manufacturer":"j1"}')]
