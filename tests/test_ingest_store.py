@@ -15,6 +15,7 @@ import pytest
 from shelfpulse.plans import ingest as I
 from shelfpulse.plans.ingest import SnapshotStore
 from shelfpulse.schemas import PAYLOADS
+from shelfpulse.sources.payloads import read_landed_lines
 from shelfpulse.sources.tables import Tables, table_path
 from shelfpulse.streaming.ingest_stream import landed_payloads, read_quality_reports, start_ingest_stream, start_quality_stream
 from shelfpulse.streaming.job_status import current_statuses, start_job_status_stream
@@ -209,3 +210,13 @@ def test_micro_batch_reads_its_own_payloads_only(spark, tmp_path):
     present, missing, lines = landed_payloads(spark.createDataFrame([(path, "j1", "s1", at, at)], PAYLOADS), str(tmp_path))
     assert (present.count(), missing.count()) == (1, 0)
     assert [tuple(r) for r in lines.collect()] == [("j1", 1, "s1", '{"manufacturer":"j1"}')]
+    assert [os.path.basename(f) for f in lines.inputFiles()] == ["j1.jsonl"]
+
+
+def test_payload_paths_are_no_patterns(spark, tmp_path):
+    # Made-up payload files for the test: the name of one would match the other as a pattern.
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    for job in ("j[12]", "j1"):
+        (folder / f"{job}.jsonl").write_text(f"{job}\n")
+    assert [r.line for r in read_landed_lines(spark, [f"{folder}/j[12].jsonl"]).collect()] == ["j[12]"]
