@@ -172,3 +172,8 @@ def test_staged_parse_equals_single_expression(spark):
     staged = {r.line: (r.trimmed, r.status, r.fields) for r in with_parsed_columns(df).collect()}
     single = {r.line: tuple(r.p) for r in df.select("line", parse_line("line").alias("p")).collect()}
     assert staged == single
+
+
+def test_identity_is_written_once_per_line(spark):
+    keyed = spark.createDataFrame([({"manufacturer": "a"},)], "fields map<string,string>").select(product_key(F.col("fields")))
+    assert keyed._jdf.queryExecution().optimizedPlan().toString().count("to_json") == 1
