@@ -16,6 +16,7 @@ from shelfpulse.plans import ingest as I
 from shelfpulse.plans.ingest import SnapshotStore
 from shelfpulse.schemas import PAYLOADS
 from shelfpulse.sources.payloads import read_landed_lines
+from shelfpulse.sources.sinks import append_snapshots
 from shelfpulse.sources.tables import Tables, table_path
 from shelfpulse.streaming.ingest_stream import landed_payloads, read_quality_reports, start_ingest_stream, start_quality_stream
 from shelfpulse.streaming.job_status import current_statuses, start_job_status_stream
@@ -220,3 +221,11 @@ def test_payload_paths_are_no_patterns(spark, tmp_path):
     for job in ("j[12]", "j1"):
         (folder / f"{job}.jsonl").write_text(f"{job}\n")
     assert [r.line for r in read_landed_lines(spark, [f"{folder}/j[12].jsonl"]).collect()] == ["j[12]"]
+
+
+def test_snapshots_have_one_folder_each(spark, tmp_path):
+    # Made-up facts for the test.
+    facts = spark.sql("SELECT 's1' sitemap_uid, DATE '2024-03-03' snapshot_date, 'k' product_key, 'v1' version")
+    append_snapshots(facts, str(tmp_path / "facts"))
+    (file,) = (tmp_path / "facts").rglob("*.parquet")
+    assert str(file.parent.relative_to(tmp_path)) == "facts/version=v1/sitemap_uid=s1/snapshot_date=2024-03-03"
